@@ -328,3 +328,78 @@ def merge_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored typed counts and fitting count lines, totalled together."""
     imported = count_lines.import_count_lines(tables.count_lines(spark, root))
     return rollup.merge_counts(tables.second_counts(spark, root), imported)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+# Lateness bound of the bounded-state window stream, in seconds of trace time.
+STREAM_LATENESS = 600
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_work_path(spark, name)
+    return f"{base}/checkpoint", f"{base}/sink"
+
+
+def stream_second_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table read as a stream, counted per second with late rows updating their second."""
+    from situs.streaming import counts as streams
+
+    checkpoint, sink = _stream_paths(spark, "stream-second-counts")
+    alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
+    streams.run_to_end(streams.start_second_counts(alerts, checkpoint, sink))
+    return streams.read_second_counts(spark, sink)
+
+
+def stream_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table read as a stream, counted per sliding window."""
+    from situs.streaming import counts as streams
+
+    checkpoint, sink = _stream_paths(spark, "stream-window-counts")
+    alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
+    streams.run_to_end(streams.start_window_counts(alerts, WINDOW_WIDTH, HORIZON, checkpoint, sink))
+    return streams.read_window_counts(spark, sink)
+
+
+def stream_window_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table read as a stream, raising window alarms at the threshold."""
+    from situs.streaming import counts as streams
+
+    checkpoint, sink = _stream_paths(spark, "stream-window-alarms")
+    alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
+    streams.run_to_end(
+        streams.start_window_counts(alerts, WINDOW_WIDTH, HORIZON, checkpoint, sink, threshold=ALARM_THRESHOLD)
+    )
+    return streams.read_window_counts(spark, sink)
+
+
+def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table read as a stream, with totals upserted into a stored table."""
+    from situs.streaming import counts as streams
+
+    checkpoint, store = _stream_paths(spark, "stream-running-totals")
+    alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
+    streams.run_to_end(streams.start_running_totals(alerts, checkpoint, store))
+    return streams.read_running_totals(spark, store)
+
+
+def stream_log_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log lines read as a stream, malformed lines set aside, counted per second."""
+    from situs.streaming import counts as streams
+
+    checkpoint, sink = _stream_paths(spark, "stream-log-counts")
+    lines = streams.log_line_stream(spark, tables.table_path(root, tables.ALERT_LOG))
+    streams.run_to_end(streams.start_log_counts(lines, checkpoint, sink))
+    return streams.read_log_counts(spark, sink)
+
+
+def stream_window_counts_bounded_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Sliding-window counts of the alert stream that close windows after the lateness bound."""
+    from situs.streaming import counts as streams
+
+    checkpoint, sink = _stream_paths(spark, "stream-bounded-windows")
+    alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
+    streams.run_to_end(
+        streams.start_bounded_window_counts(alerts, WINDOW_WIDTH, HORIZON, STREAM_LATENESS, checkpoint, sink)
+    )
+    return streams.read_bounded_window_counts(spark, sink)

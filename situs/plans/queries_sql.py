@@ -239,6 +239,11 @@ SELECT concat_ws(',', 'T_' || sec, situation, {KEY_COLS}) AS key, CAST(count(*)
 FROM alert_keys GROUP BY 1
 """
 
+LOG_SECOND_COUNTS_TYPED_SQL = f"""
+WITH {_LOG_KEYS_CTE}
+SELECT sec, situation, {KEY_COLS}, CAST(count(*) AS BIGINT) AS cnt FROM alert_keys GROUP BY ALL
+"""
+
 LOG_RANGE_COUNTS_SQL = f"""
 WITH {_LOG_KEYS_CTE}
 SELECT concat_ws(',', 'T_{RANGE_START}_{RANGE_END}', situation, {KEY_COLS}) AS key, CAST(count(*) AS BIGINT) AS cnt
