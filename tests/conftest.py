@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         master="local[4]",
         conf={
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "situs.work.dir": str(work),
         },

@@ -97,7 +97,7 @@ def test_smallest_scale(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["unit_counts", "alert_totals", "partial_alert_counts", "sliding_counts", "read_alerts", "quarantine_alert_lines",
+    ["unit_counts", "alert_totals", "partial_alert_counts", "window_alarms", "read_alerts", "quarantine_alert_lines",
      "import_count_lines", "merge_counts", "upsert_run_totals", "repeated_run_check", "top_keys_per_situation",
      "sorted_counts", "role_merged_totals", "situation_profile"],
 )
