@@ -152,9 +152,9 @@ def candidate_seconds(per_second: DataFrame, width: int, threshold: int) -> Data
     """Per-second rows of keys that could reach ``threshold`` in some window.
 
     A key qualifies when one of its seconds has at least ``ceil(N / W)``
-    alerts. The qualifying keys are found with a window over each key's rows
-    ordered by nothing, so no join is needed; a key's rows meet in one task,
-    which is bounded by the number of seconds in the trace.
+    alerts. The qualifying keys (distinct, usually few) are semi-joined back
+    with null-safe equality; adaptive execution broadcasts them when their
+    measured size is small and falls back to a shuffle join otherwise.
     """
     floor_count = -(-int(threshold) // int(width))
     if floor_count <= 1:

@@ -12,27 +12,19 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from situs.functions.catalog import DIMS
 from situs.functions.columns import render_key, second_label, window_label
 from situs.operators.situations import unit_counts
 from situs.operators.windows import check_window, range_counts, sliding_counts, windows_from_seconds
-from situs.sources import sinks
+from situs.sources import sinks, versions
+from situs.sources.versions import path_exists
 from situs.sources.alert_log import split_alert_log
 from situs.sources.count_lines import rollup_keys, split_count_lines
 
 REJECTED = "_rejected"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _set_aside(rejected: DataFrame, out_path: str) -> None:
     rejected.write.mode("errorifexists").parquet(f"{out_path}/{REJECTED}")
 
@@ -123,22 +115,28 @@ def count_files_to_totals(spark: SparkSession, lines: DataFrame, out_path: str)
     return sinks.split_key_count(sinks.read_lines(spark, out_path))
 
 
-def store_second_counts(spark: SparkSession, alerts: DataFrame, table_path: str) -> DataFrame:
+def store_second_counts(spark: SparkSession, alerts: DataFrame, table_root: str) -> DataFrame:
     """Count all 14 situations per second and store them as a Parquet table.
 
     The table is partitioned by situation, so readers of a few situations
-    only list and read those folders. A rerun replaces the earlier table
-    (Spark's overwrite commit) instead of adding to it.
+    only list and read those folders. Each run writes a new version under
+    ``table_root`` and records it; readers of the table read the latest
+    recorded version, so a rerun replaces the earlier output instead of
+    adding to it, and nothing is overwritten in place.
     """
-    counts = unit_counts(alerts)
-    (
-        counts.repartition("situation", "sec")
-        .write.mode("overwrite")
-        .partitionBy("situation")
-        .parquet(table_path)
-    )
-    stored = spark.read.parquet(table_path)
-    return stored.select("sec", "situation", *DIMS, "cnt")
+    current = versions.latest(spark, table_root)
+    version = 0 if current is None else current[0] + 1
+    counts = unit_counts(alerts).repartition("situation", "sec")
+    path = versions.write_version(counts, table_root, version, partition_by=["situation"])
+    return spark.read.parquet(path).select("sec", "situation", *DIMS, "cnt")
+
+
+def read_stored_second_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest version of a table written by ``store_second_counts``."""
+    current = versions.latest(spark, table_root)
+    if current is None:
+        raise FileNotFoundError(f"no stored version under {table_root}")
+    return spark.read.parquet(current[1]).select("sec", "situation", *DIMS, "cnt")
 
 
 def resumable_window_counts(
@@ -152,15 +150,17 @@ def resumable_window_counts(
 ) -> DataFrame | None:
     """Sliding-window counts written chunk by chunk so a stopped run can resume.
 
-    The windows ``0 … L-W`` are cut into ``chunks`` ranges of starts. The
-    alerts are counted per second once and staged under ``<out>/_seconds``,
+    The window starts ``0 … L-W`` are cut into ``chunks`` ranges. The alerts
+    are counted per second once and staged under ``<out>/_seconds`` (a
+    recorded version, so a stop during staging only costs a new staging),
     partitioned by chunk, so each chunk reads only its own seconds. Each
-    chunk's windows are written with dynamic partition overwrite: a window's
-    folder is replaced only when the chunk's write commits, so a stop in the
-    middle leaves earlier folders intact and a redo replaces them whole. After
-    the commit the chunk is recorded under ``<out>/_done``. A restart with the
-    same arguments skips recorded chunks and redoes the rest, ending with the
-    output of an uninterrupted run.
+    chunk attempt writes its windows, one folder per window
+    (``win=T_<start>_<end>``), into a new folder
+    ``<out>/chunk=<k>/attempt=<id>``; only after that write has committed is
+    the attempt recorded in ``<out>/_done``. A restart with the same
+    arguments skips recorded chunks and redoes the others in fresh attempt
+    folders. Unrecorded attempts of a stopped run are never read, so the
+    finished output equals an uninterrupted run wherever the stop came.
 
     ``stop_after`` ends the run after that many chunks have been written in
     this call (a planned stop) and returns ``None``; otherwise the finished
@@ -169,92 +169,97 @@ def resumable_window_counts(
     width, horizon = check_window(width, horizon)
     n_windows = max(0, horizon - width + 1)
     per_chunk = max(1, math.ceil(n_windows / max(1, int(chunks))))
-    staged = f"{out_path}/_seconds"
+    n_chunks = math.ceil(n_windows / per_chunk) if n_windows else 0
+    staging_root = f"{out_path}/_seconds"
     done_path = f"{out_path}/_done"
-    if n_windows and not path_exists(spark, f"{staged}/_SUCCESS"):
+    staged_version = versions.latest(spark, staging_root)
+    if staged_version is not None:
+        staged = staged_version[1]
+    elif n_chunks:
         in_horizon = alerts.where((F.col("t") > -1.0) & (F.col("t") < float(horizon)))
         per_second = unit_counts(in_horizon).withColumn("chunk", F.floor(F.col("sec") / per_chunk).cast("long"))
-        per_second.write.mode("overwrite").partitionBy("chunk").parquet(staged)
-    done = set()
+        staged = versions.write_version(per_second, staging_root, 0, partition_by=["chunk"])
+    done = {}
     if path_exists(spark, done_path):
-        done = {row.chunk for row in spark.read.parquet(done_path).select("chunk").distinct().collect()}
+        done = {row.chunk: row.path for row in spark.read.parquet(done_path).collect()}
     written = 0
-    for chunk in range(math.ceil(n_windows / per_chunk) if n_windows else 0):
+    for chunk in range(n_chunks):
         if chunk in done:
             continue
         if stop_after is not None and written >= stop_after:
             return None
         first = chunk * per_chunk
         last = min(first + per_chunk - 1, n_windows - 1)
+        reach = math.ceil((width - 1) / per_chunk)
         seconds = (
             spark.read.parquet(staged)
-            .where(F.col("chunk").between(chunk, chunk + math.ceil((width - 1) / per_chunk)))
+            .where(F.col("chunk").between(chunk, chunk + reach))
             .where(F.col("sec").between(first, last + width - 1))
         )
         windows = windows_from_seconds(seconds.select("sec", "situation", *DIMS, "cnt"), width, horizon)
         windows = windows.where(F.col("win_start").between(first, last))
         labelled = windows.withColumn("win", window_label(F.col("win_start"), F.col("win_end")))
-        (
-            labelled.repartitionByRange("win")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("win")
-            .parquet(out_path)
-        )
-        spark.createDataFrame([(chunk, first, last)], "chunk long, first_start long, last_start long").write.mode(
-            "append"
-        ).parquet(done_path)
+        attempt = versions.fresh_path(f"{out_path}/chunk={chunk}")
+        labelled.repartitionByRange("win").write.mode("errorifexists").partitionBy("win").parquet(attempt)
+        spark.createDataFrame([(chunk, attempt)], "chunk long, path string").write.mode("append").parquet(done_path)
+        done[chunk] = attempt
         written += 1
-    if stop_after is not None and written >= stop_after and len(done) + written < math.ceil(n_windows / per_chunk):
+    if len(done) < n_chunks:
         return None
-    return read_window_counts(spark, out_path)
+    return read_window_counts(spark, out_path, [done[c] for c in sorted(done)])
 
 
-def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Typed window counts written by ``resumable_window_counts``."""
+def read_window_counts(spark: SparkSession, out_path: str, attempts: list[str]) -> DataFrame:
+    """Typed window counts from the recorded chunk attempts of a resumable run."""
     schema = "win_start long, win_end long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    if not path_exists(spark, out_path):
-        return spark.createDataFrame([], schema)
-    try:
-        stored = spark.read.option("basePath", out_path).parquet(out_path)
-    except AnalysisException:
-        # Nothing written yet: no window was non-empty.
+    present = [p for p in attempts if path_exists(spark, f"{p}/_SUCCESS")]
+    with_rows = [p for p in present if any(
+        status.getPath().getName().startswith("win=")
+        for status in _list_status(spark, p)
+    )]
+    if not with_rows:
         return spark.createDataFrame([], schema)
+    stored = spark.read.option("basePath", out_path).parquet(*with_rows)
     return stored.select("win_start", "win_end", "situation", *DIMS, "cnt")
 
 
+def _list_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.listStatus(hpath)
+
+
 def upsert_run_totals(spark: SparkSession, second_counts: DataFrame, store_path: str) -> DataFrame:
     """Merge stored per-second runs into a totals table, each run once.
 
-    The store keeps versions ``<store>/v=<n>/totals`` (situation, key, cnt)
-    and ``<store>/v=<n>/runs`` (the runs merged so far); ``<store>/_versions``
-    lists committed versions. A merge reads the latest version, takes the
-    distinct rows of runs not yet merged (a run delivered twice counts once,
-    a replayed run adds nothing), adds their totals by situation and key and
-    commits the next version. Returns the new totals.
+    Each version of the store holds ``totals`` (situation, key, cnt) and
+    ``runs`` (the runs merged so far) and is recorded in the store's ledger.
+    A merge reads the latest version, takes the distinct rows of runs not yet
+    merged (a run delivered twice counts once, a replayed run adds nothing),
+    adds their totals by situation and key and records the next version.
+    Returns the new totals.
     """
     from situs.operators.rollup import empty_like_totals, rollup_counts
     from situs.operators.stored import add_counts, distinct_runs
 
-    versions_path = f"{store_path}/_versions"
-    current = None
-    if path_exists(spark, versions_path):
-        current = spark.read.parquet(versions_path).agg(F.max("version")).first()[0]
+    current = versions.latest(spark, store_path)
     if current is None:
         old_totals = empty_like_totals(spark)
         old_runs = spark.createDataFrame([], "run_id long")
         version = 0
     else:
-        old_totals = spark.read.parquet(f"{store_path}/v={current}/totals")
-        old_runs = spark.read.parquet(f"{store_path}/v={current}/runs")
-        version = current + 1
+        old_totals = spark.read.parquet(f"{current[1]}/totals")
+        old_runs = spark.read.parquet(f"{current[1]}/runs")
+        version = current[0] + 1
     fresh = distinct_runs(second_counts).join(old_runs, "run_id", "left_anti")
     totals = add_counts(old_totals, rollup_counts(fresh), ["situation", *DIMS])
     runs = old_runs.unionByName(fresh.select("run_id")).distinct()
-    totals.write.mode("errorifexists").parquet(f"{store_path}/v={version}/totals")
-    runs.write.mode("errorifexists").parquet(f"{store_path}/v={version}/runs")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(versions_path)
-    return spark.read.parquet(f"{store_path}/v={version}/totals").select("situation", *DIMS, "cnt")
+    path = versions.fresh_path(store_path)
+    totals.write.mode("errorifexists").parquet(f"{path}/totals")
+    runs.write.mode("errorifexists").parquet(f"{path}/runs")
+    versions.record(spark, store_path, version, path)
+    return spark.read.parquet(f"{path}/totals").select("situation", *DIMS, "cnt")
 
 
 def merge_second_counts_store(spark: SparkSession, stored: DataFrame, alerts: DataFrame, out_path: str) -> DataFrame:

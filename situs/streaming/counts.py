@@ -2,10 +2,12 @@
 
 Every job reads a stream (any Structured Streaming source with the alert
 columns), keeps its progress and any aggregation state in a checkpoint
-folder, and writes through ``foreachBatch`` into a sink folder with one
-sub-folder per micro-batch, ``batch=<id>``. A batch replayed after a failure
-has the same id and the same rows, and its folder is rewritten whole, so the
-sink is idempotent across restarts: no row is lost or counted twice.
+folder, and writes through ``foreachBatch`` into a sink folder. Each
+micro-batch is written to a fresh folder and recorded under its batch id in
+the sink's ledger (see ``sources.versions``). A batch replayed after a
+failure has the same id and the same rows; if it was already recorded it is
+skipped, otherwise it is written again to a new folder, so the sink is
+idempotent across restarts: no row is lost or counted twice.
 
 Two sink shapes are used:
 
@@ -26,7 +28,7 @@ from situs.functions.catalog import DIMS
 from situs.operators.situations import expand_situations
 from situs.operators.stored import add_counts
 from situs.operators.windows import check_window, window_starts
-from situs.plans.jobs import path_exists
+from situs.sources import versions
 from situs.sources.alert_log import split_alert_log
 from situs.sources.tables import ALERT_LOG_SCHEMA, ALERTS_SCHEMA
 
@@ -62,24 +64,40 @@ def log_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return _parquet_stream(spark, path, ALERT_LOG_SCHEMA, files_per_batch)
 
 
-def _batch_path(sink: str, batch_id: int) -> str:
-    return f"{sink}/batch={batch_id}"
+def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Store one micro-batch under its id unless that id is already recorded."""
+    if batch_id in versions.recorded(batch.sparkSession, sink):
+        return
+    versions.write_version(batch, sink, batch_id, name="batch")
+
+
+def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
+    """All recorded micro-batches of a sink, with their id as ``batch``."""
+    recorded = versions.recorded(spark, sink)
+    if not recorded:
+        return None
+    # One row per batch: the batch id of each recorded folder.
+    ids = spark.createDataFrame(
+        [(batch_id, path.rsplit("=", 1)[1]) for batch_id, path in recorded.items()], "batch long, _folder string"
+    )
+    rows = spark.read.option("basePath", sink).parquet(*recorded.values()).withColumnRenamed("batch", "_folder")
+    return rows.join(F.broadcast(ids), "_folder").drop("_folder")
 
 
 def write_updates(sink: str):
     """``foreachBatch`` function that stores a batch's updated rows under its id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        write_batch(batch, sink, batch_id)
 
     return write
 
 
 def latest_rows(spark: SparkSession, sink: str, keys, value_cols, schema: str) -> DataFrame:
-    """The newest row per key across the batch folders of an updates sink."""
-    if not path_exists(spark, sink):
+    """The newest row per key across the recorded batches of an updates sink."""
+    rows = read_batches(spark, sink)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(sink)
     newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     ranked = rows.withColumn("_n", F.row_number().over(newest))
     return ranked.where(F.col("_n") == 1).select(*keys[:1], *keys[1:], *value_cols)
@@ -143,26 +161,23 @@ def read_window_counts(spark: SparkSession, sink: str) -> DataFrame:
 def upsert_totals(store: str):
     """``foreachBatch`` function adding a batch's totals to the stored totals.
 
-    Version ``v=<id>`` is the previous committed version plus this batch, and
-    the list of committed versions is kept in ``<store>/_versions``. A
-    replayed batch recomputes its version from the same predecessor.
+    Version ``<id>`` of the store is the previous recorded version plus this
+    batch. A replayed batch that was already recorded is skipped; one that
+    was not is recomputed from the same predecessor.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = f"{store}/_versions"
-        previous = None
-        if path_exists(spark, versions):
-            previous = (
-                spark.read.parquet(versions).where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-            )
+        recorded = versions.recorded(spark, store)
+        if batch_id in recorded:
+            return
+        earlier = [v for v in recorded if v < batch_id]
         delta = expand_situations(batch).groupBy(*TOTAL_KEYS).agg(F.sum("cnt").alias("cnt"))
-        if previous is None:
-            totals = delta
+        if earlier:
+            totals = add_counts(spark.read.parquet(recorded[max(earlier)]), delta, TOTAL_KEYS)
         else:
-            totals = add_counts(spark.read.parquet(f"{store}/v={previous}"), delta, TOTAL_KEYS)
-        totals.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(versions)
+            totals = delta
+        versions.write_version(totals, store, batch_id)
 
     return upsert
 
@@ -175,11 +190,10 @@ def start_running_totals(alerts: DataFrame, checkpoint: str, store: str):
 
 def read_running_totals(spark: SparkSession, store: str) -> DataFrame:
     schema = "situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    versions = f"{store}/_versions"
-    if not path_exists(spark, versions):
+    current = versions.latest(spark, store)
+    if current is None:
         return spark.createDataFrame([], schema)
-    latest = spark.read.parquet(versions).agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{store}/v={latest}").select(*TOTAL_KEYS, "cnt")
+    return spark.read.parquet(current[1]).select(*TOTAL_KEYS, "cnt")
 
 
 def start_log_counts(lines: DataFrame, checkpoint: str, sink: str):
@@ -194,9 +208,9 @@ def start_log_counts(lines: DataFrame, checkpoint: str, sink: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         alerts, rejected = split_alert_log(batch)
-        rejected.write.mode("overwrite").parquet(_batch_path(rejected_sink, batch_id))
+        write_batch(rejected, rejected_sink, batch_id)
         delta = expand_situations(alerts).groupBy(*SECOND_KEYS).agg(F.sum("cnt").alias("cnt"))
-        delta.write.mode("overwrite").parquet(_batch_path(counts_sink, batch_id))
+        write_batch(delta, counts_sink, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(availableNow=True).start()
@@ -205,10 +219,9 @@ def start_log_counts(lines: DataFrame, checkpoint: str, sink: str):
 def read_log_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Per-second counts of a log stream: the per-batch counts summed per key."""
     schema = "sec long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    counts_sink = f"{sink}/counts"
-    if not path_exists(spark, counts_sink):
+    rows = read_batches(spark, f"{sink}/counts")
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(counts_sink)
     return rows.groupBy(*SECOND_KEYS).agg(F.sum("cnt").alias("cnt"))
 
 
@@ -237,6 +250,7 @@ def start_bounded_window_counts(
 
 def read_bounded_window_counts(spark: SparkSession, sink: str) -> DataFrame:
     schema = "win_start long, win_end long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    if not path_exists(spark, sink):
+    rows = read_batches(spark, sink)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink).select("win_start", "win_end", "situation", *DIMS, "cnt")
+    return rows.select("win_start", "win_end", "situation", *DIMS, "cnt")

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         conf={
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
             "situs.work.dir": str(work),
         },
