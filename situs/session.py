@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate or final tables put them under one shared
-folder: the ``situs.work.dir`` setting when given, else the cluster's
+folder: the ``spark.situs.work.dir`` setting when given, else the cluster's
 ``spark.checkpoint.dir``, else the SQL warehouse folder. Each run takes a
 fresh, uniquely named sub-folder so concurrent or repeated runs never collide.
 """
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_KEY = "situs.work.dir"
+WORK_DIR_KEY = "spark.situs.work.dir"
 
 # Settings that suit the counting jobs at any scale: adaptive execution
 # re-plans joins and coalesces small shuffle partitions at run time, and
@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state lives in RocksDB on local disk, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

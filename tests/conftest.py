@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
-            "situs.work.dir": str(work),
+            "spark.situs.work.dir": str(work),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
