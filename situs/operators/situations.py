@@ -24,24 +24,36 @@ from situs.functions.catalog import COLUMNS, DEPTH, DIMS, LABELS, check_label, c
 from situs.operators.prepare import effective_fields
 
 
-def count_situations(rows: DataFrame, prefix: Iterable[str] = ("sec",), labels: Iterable[str] = LABELS) -> DataFrame:
+def count_situations(
+    rows: DataFrame, prefix: Iterable[str] = ("sec",), labels: Iterable[str] = LABELS, weight: str | None = None
+) -> DataFrame:
     """Count prepared alert rows under the given situations.
 
     ``rows`` holds the ``prefix`` columns plus ``src, dst, alert_class,
     src_net, dst_net`` after the truncation rule (see
     ``prepare.effective_fields``). Returns ``prefix…, situation, DIMS…, cnt``
-    with one row per key yielded at least once.
+    with one row per key yielded at least once. With ``weight`` each row
+    counts that many times instead of once.
     """
     prefix = tuple(prefix)
     labels = check_labels(list(labels))
-    if len(labels) == 1:
+    if len(labels) == 1 and weight is None:
         return _count_one(rows, prefix, labels[0])
     sets = [[*prefix, *COLUMNS[label]] for label in labels]
+    if weight is None:
+        counts = [F.count(F.lit(1)), F.count("dst"), F.count("alert_class")]
+    else:
+        w = F.col(weight)
+        counts = [
+            F.sum(w),
+            F.sum(F.when(F.col("dst").isNotNull(), w)),
+            F.sum(F.when(F.col("alert_class").isNotNull(), w)),
+        ]
     grouped = rows.groupingSets(sets, *prefix, *DIMS).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_c1"),
-        F.count("dst").alias("_c2"),
-        F.count("alert_class").alias("_c3"),
+        counts[0].alias("_c1"),
+        counts[1].alias("_c2"),
+        counts[2].alias("_c3"),
     )
     situation = None
     cnt = None
@@ -51,7 +63,7 @@ def count_situations(rows: DataFrame, prefix: Iterable[str] = ("sec",), labels:
         situation = (situation if situation is not None else F).when(F.col("_gid") == gid, F.lit(label))
         cnt = (cnt if cnt is not None else F).when(F.col("_gid") == gid, depth_count)
     return (
-        grouped.select(*prefix, situation.alias("situation"), *DIMS, cnt.alias("cnt"))
+        grouped.select(*prefix, situation.alias("situation"), *DIMS, F.coalesce(cnt, F.lit(0)).cast("long").alias("cnt"))
         .where(F.col("cnt") > 0)
     )
 

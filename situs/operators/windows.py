@@ -109,22 +109,19 @@ def window_totals(alerts: DataFrame, width: int, horizon: int) -> DataFrame:
     """Sliding-window counts summed over all windows per situation and key.
 
     An alert counts once per window that holds it. The window rows are never
-    materialized: a per-second count at second ``s`` lies in
+    materialized: an alert at second ``s`` lies in
     ``min(s, L-W) - max(0, s-W+1) + 1`` windows, so it is weighted by that
-    number and summed.
+    number and all 14 situations are totalled in one aggregation (one
+    shuffle).
     """
     width, horizon = check_window(width, horizon)
+    if width > horizon:
+        return count_situations(effective_fields(alerts.where(F.lit(False))), (), LABELS)
     rows = effective_fields(_alerts_in_horizon(alerts, horizon))
-    per_second = count_situations(rows, ("sec",), LABELS)
     lo = F.greatest(F.lit(0).cast("long"), F.col("sec") - (width - 1))
     hi = F.least(F.col("sec"), F.lit(horizon - width).cast("long"))
-    copies = F.greatest(hi - lo + 1, F.lit(0).cast("long"))
-    weighted = per_second.select("situation", *DIMS, (F.col("cnt") * copies).alias("cnt"))
-    return (
-        weighted.where(F.col("cnt") > 0)
-        .groupBy("situation", *DIMS)
-        .agg(F.sum("cnt").alias("cnt"))
-    )
+    weighted = rows.withColumn("_windows", F.greatest(hi - lo + 1, F.lit(0).cast("long")))
+    return count_situations(weighted.where(F.col("_windows") > 0), (), LABELS, weight="_windows")
 
 
 def window_alarms(alerts: DataFrame, width: int, horizon: int, threshold: int) -> DataFrame:
