@@ -4,6 +4,8 @@ The main input has a duplicate, two hosts in one network, all three address
 classes, a host in both roles, a gap in time and an alert on the horizon.
 """
 
+# The alerts and count lines here are made up for the test.
+
 from pyspark.sql import functions as F
 
 from helpers import alerts_df, count_lines_df, lines_df

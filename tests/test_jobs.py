@@ -1,5 +1,8 @@
 """Sinks, whole jobs, stores and plans."""
 
+# The alerts, log lines and stored runs here are made up for the test;
+# the malformed lines are broken on purpose.
+
 import os
 
 import pytest

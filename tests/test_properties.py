@@ -1,5 +1,7 @@
 """Laws the counts obey, on rows built here with odd cases mixed in."""
 
+# The alerts here are generated for the test, odd values included on purpose.
+
 import random
 
 from pyspark.sql import functions as F

@@ -1,5 +1,8 @@
 """Irregular alert lines, count files and addresses."""
 
+# All alert lines, count lines and addresses here are made up for the test;
+# the malformed ones are broken on purpose.
+
 import pytest
 from pyspark.sql import functions as F
 
