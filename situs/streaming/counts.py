@@ -21,7 +21,7 @@ Two sink shapes are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from situs.functions.catalog import DIMS
@@ -94,13 +94,15 @@ def write_updates(sink: str):
 
 
 def latest_rows(spark: SparkSession, sink: str, keys, value_cols, schema: str) -> DataFrame:
-    """The newest row per key across the recorded batches of an updates sink."""
+    """The newest row per key across the recorded batches of an updates sink.
+
+    A hash aggregation with ``max_by`` on the batch id, so no sort is needed.
+    """
     rows = read_batches(spark, sink)
     if rows is None:
         return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    ranked = rows.withColumn("_n", F.row_number().over(newest))
-    return ranked.where(F.col("_n") == 1).select(*keys[:1], *keys[1:], *value_cols)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
 def run_to_end(query) -> None:
