@@ -30,18 +30,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from situs.llm.words import blocks
+from situs.llm.words import BLOCK_BYTES, blocks
 
 END_ID = 2
 # A file is closed when it has this many bytes.
 FILE_BYTES = 64 << 20
-# Words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+# Words, and pieces of words, whose ids a worker remembers.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PIECES = 500_000
+# How byte-level tokenizers of this family cut a text before encoding.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<qB")
 # Stands for a missing document id.
@@ -85,12 +90,12 @@ def read_record(file) -> bytes | None:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of each word.
+    """Encodes texts with a byte-level tokenizer, remembering the ids of words.
 
-    Byte-level tokenizers cut a text before every single space that stands
-    between two other characters, so the parts between such spaces can be
-    encoded on their own. Texts with other white space around a space are
-    encoded whole.
+    Such a tokenizer cuts a text into pieces by ``PIECES`` and encodes each on
+    its own. A piece begins at every single space between two other characters,
+    so the words between such spaces can be encoded, and remembered, on their
+    own. Texts with other white space beside a space are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -98,39 +103,68 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # Ids of a word after a space; None if it has white space at an end.
+        self.words: dict[str, bytes | None] = {}
+        self.pieces: dict[str, bytes] = {}
         (self.line_end,) = np.frombuffer(self._ids(["\n"])[0], "<u4").tolist()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words, many at a time: a line end between two is a token of its own."""
-        lines = [w for w in words if "\n" not in w]
-        groups = [lines[i : i + 64] for i in range(0, len(lines), 64)]
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        """Encode pieces, many at a time: a line end between two words is a token of its own."""
+        new = pieces.difference(self.pieces)
+        if len(self.pieces) + len(new) > REMEMBERED_PIECES:
+            self.pieces.clear()
+            new = pieces
+        words = sorted(p for p in new if not p.isspace())
+        groups = [words[i : i + 64] for i in range(0, len(words), 64)]
         for group, ids in zip(groups, self._ids(["\n".join(g) for g in groups])):
             ids = np.frombuffer(ids, "<u4")
-            self.known.update(zip(group, (x.tobytes() for x in np.split(ids, np.flatnonzero(ids == self.line_end)))))
-            for word in group[1:]:
-                self.known[word] = self.known[word][4:]
-        rest = [w for w in words if "\n" in w]
-        self.known.update(zip(rest, self._ids(rest)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, 4 bytes each."""
-        split: list[list[str] | None] = []
-        for text in texts:
-            parts = text.split(" ")
-            plain = len(parts) == 1 or not any(not p or p[0].isspace() or p[-1].isspace() for p in parts)
-            split.append([parts[0], *(" " + p for p in parts[1:])] if plain and text else None)
-        words = {w for parts in split if parts for w in parts}
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(sorted(words.difference(self.known)))
-        whole = iter(self._ids([t for t, parts in zip(texts, split) if parts is None]))
-        get = self.known.__getitem__
-        return [next(whole) if parts is None else b"".join(map(get, parts)) for parts in split]
+            ends = [-1, *np.flatnonzero(ids == self.line_end).tolist(), len(ids)]
+            self.pieces.update((p, ids[a + 1 : b].tobytes()) for p, a, b in zip(group, ends, ends[1:]))
+        spaces = sorted(p for p in new if p.isspace())
+        self.pieces.update(zip(spaces, self._ids(spaces)))
+
+    def _word_ids(self, words: list[str]) -> list[bytes | None]:
+        """Ids of words that follow a space."""
+        new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words.clear()
+            new = words
+        cut = {w: PIECES.findall(" " + w) if w and not w[0].isspace() and not w[-1].isspace() else None for w in new}
+        self._learn_pieces({p for found in cut.values() if found for p in found})
+        piece = self.pieces.__getitem__
+        self.words.update((w, found and b"".join(map(piece, found))) for w, found in cut.items())
+        return list(map(self.words.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of a string column, 4 bytes each; null is empty."""
+        parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        first = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        # Different words of all texts are looked up once, then put in place together.
+        coded = parts.flatten().dictionary_encode()
+        heads = parts.flatten().take(pa.array(first[:-1])).to_pylist()
+        which = coded.indices.to_numpy().astype(np.int64)
+        which[first[:-1]] = len(coded.dictionary) + np.arange(len(heads))
+        alone = np.diff(first) == 1
+        cut = [PIECES.findall(h) if one or (h and not h[-1].isspace()) else None for h, one in zip(heads, alone)]
+        known = self._word_ids(coded.dictionary.to_pylist())
+        self._learn_pieces({p for found in cut if found for p in found})
+        known += [None if found is None else b"".join(map(self.pieces.__getitem__, found)) for found in cut]
+        size = np.array([-1 if ids is None else len(ids) // 4 for ids in known], np.int64)
+        flat = np.frombuffer(b"".join(ids for ids in known if ids), "<u4")
+        whole = np.flatnonzero(np.add.reduceat(size[which] < 0, first[:-1])) if len(which) else []
+        size = np.maximum(size, 0)
+        begin, own = np.cumsum(size) - size, size[which]
+        total = np.concatenate([[0], np.cumsum(own)])
+        data = flat[np.arange(total[-1]) + np.repeat(begin[which] - total[:-1], own)]
+        ends = total[first]
+        out = [data[a:b].tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        for t, ids in zip(whole, self._ids([texts[int(t)].as_py() for t in whole])):
+            out[t] = ids
+        return out
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -167,8 +201,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, id: str = "doc_i
             row = {"path": f"{folder}/{name}", "part": part, "file": files, "n_records": len(offsets), "n_tokens": tokens}
             return pa.RecordBatch.from_pylist([row])
 
-        for batch in (b for whole in batches for b in blocks(whole, "text")):
-            coded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+        for batch in (b for whole in batches for b in blocks(whole, "text", 2 * BLOCK_BYTES)):
+            coded = encoder.encode(batch.column("text"))
             for id_, ids in zip(batch.column("id").to_pylist(), coded):
                 if out is None:
                     name, offsets, size, tokens = f"{attempt}-{files:05d}.records", [], 0, 0
