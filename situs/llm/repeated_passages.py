@@ -54,7 +54,8 @@ def window_anchors(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(1, WINDOW - GRAM + 1):
         np.minimum(least, gram[k : k + n], out=least)
     whole = np.flatnonzero(text[:n] == text[WINDOW - 1 :])
-    anchor, own = least[whole].view(np.int64), text[whole]
+    # 48 bits are enough to tell anchors apart and take less room in the shuffle.
+    anchor, own = (least[whole] >> np.uint64(16)).view(np.int64), text[whole]
     fresh = np.ones(len(whole), bool)
     fresh[1:] = (anchor[1:] != anchor[:-1]) | (own[1:] != own[:-1])
     head = np.flatnonzero(fresh)
@@ -100,13 +101,15 @@ def earliest(stretches: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     index = TextIndex(symbols, WINDOW)
     begin = np.flatnonzero(part[: len(part) - WINDOW + 1] == part[WINDOW - 1 :])
     low, high = index.search([symbols[place[begin] + k] for k in range(WINDOW)])
-    owner = np.searchsorted(place[w.first[:-1]], index.order, "right") - 1
-    # Each range of the index holds one window's occurrences; the id's least is taken once per range.
-    heads, which = np.unique(low, return_inverse=True)
-    ends = np.zeros(len(heads), np.int64)
-    ends[which] = high
-    least = np.minimum.reduceat(ids[owner], np.stack([heads, ends], axis=1).ravel()[: 2 * len(heads) - (ends[-1] == len(owner))])[::2]
-    return least[which], np.searchsorted(begin, w.first)
+    least = ids[part[begin]]
+    # Windows that occur more than once share a range of the index; its least id is taken once.
+    several = np.flatnonzero(high - low > 1)
+    if len(several):
+        owner = ids[np.searchsorted(place[w.first[:-1]], index.order, "right") - 1]
+        heads, one, which = np.unique(low[several], return_index=True, return_inverse=True)
+        cuts = np.stack([heads, high[several][one]], axis=1).ravel()
+        least[several] = np.minimum.reduceat(np.append(owner, owner[-1]), cuts)[::2][which]
+    return least, np.searchsorted(begin, w.first)
 
 
 def _repeats(block: pa.Table, carried: int) -> tuple[pa.RecordBatch, pa.Table]:
@@ -186,7 +189,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     anchors = rows.where("id IS NOT NULL").mapInArrow(_anchors, "anchor long, id long")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
     marked = anchors.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
-    stretches = rows.join(marked, "id", "left").where("shared IS NOT NULL").mapInArrow(_stretches, "anchor long, id long, start long, words binary")
+    # Both joins with the texts are left joins on id, so that Spark shuffles the texts once.
+    stretches = rows.join(marked, "id", "left").mapInArrow(_stretches, "anchor long, id long, start long, words binary")
     places = (
         stretches.repartition("anchor")
         .sortWithinPartitions("anchor", "id")

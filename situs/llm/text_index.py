@@ -52,7 +52,7 @@ class TextIndex:
             following = np.zeros(n, np.int64)
             following[: n - step] = rank[step:] if step else 0
             key = rank * (int(rank.max()) + 1) + following if step else rank
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             if known + step >= depth:
                 return order
             rank[order] = np.cumsum(np.diff(key[order], prepend=-1) > 0)
@@ -65,10 +65,18 @@ class TextIndex:
         return at
 
     def search(self, patterns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """First and last + 1 place in ``order`` of each pattern; ``patterns[k]`` has the k-th symbol of all."""
-        low = np.zeros(len(patterns[0]), np.int64)
-        high = np.full(len(patterns[0]), len(self.order), np.int64)
-        for symbol in reversed(patterns):
+        """First and last + 1 place in ``order`` of each pattern; ``patterns[k]`` has the k-th symbol of all.
+
+        Every pattern occurs in the text. Once a suffix of it occurs only once,
+        so does the pattern, and its search ends; such a pattern gets the place
+        of that suffix, a range of its own, too.
+        """
+        low, high = self.smaller[patterns[-1]], self.smaller[patterns[-1] + 1]
+        open_ = np.flatnonzero(high - low > 1)
+        for symbols in patterns[-2::-1]:
+            symbol = symbols[open_]
             base = self.smaller[symbol] - self.begin[symbol]
-            low, high = base + self._descend(symbol, low), base + self._descend(symbol, high)
+            low[open_] = base + self._descend(symbol, low[open_])
+            high[open_] = base + self._descend(symbol, high[open_])
+            open_ = open_[high[open_] - low[open_] > 1]
         return low, high
