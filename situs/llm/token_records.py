@@ -31,7 +31,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -42,11 +41,8 @@ from situs.llm.words import BLOCK_BYTES, blocks
 END_ID = 2
 # A file is closed when it has this many bytes.
 FILE_BYTES = 64 << 20
-# Words, and pieces of words, whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PIECES = 500_000
-# How byte-level tokenizers of this family cut a text before encoding.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Words whose ids a worker remembers.
+REMEMBERED_WORDS = 900_000
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<qB")
 # Stands for a missing document id.
@@ -92,10 +88,10 @@ def read_record(file) -> bytes | None:
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of words.
 
-    Such a tokenizer cuts a text into pieces by ``PIECES`` and encodes each on
-    its own. A piece begins at every single space between two other characters,
-    so the words between such spaces can be encoded, and remembered, on their
-    own. Texts with other white space beside a space are encoded whole.
+    Such a tokenizer cuts a text before every single space between two other
+    characters, and encodes each piece on its own. So the words between such
+    spaces can be encoded, and remembered, on their own. Texts with other white
+    space beside a space are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -106,37 +102,33 @@ class WordEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         # Ids of a word after a space; None if it has white space at an end.
         self.words: dict[str, bytes | None] = {}
-        self.pieces: dict[str, bytes] = {}
         (self.line_end,) = np.frombuffer(self._ids(["\n"])[0], "<u4").tolist()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_pieces(self, pieces: set[str]) -> None:
-        """Encode pieces, many at a time: a line end between two words is a token of its own."""
-        new = pieces.difference(self.pieces)
-        if len(self.pieces) + len(new) > REMEMBERED_PIECES:
-            self.pieces.clear()
-            new = pieces
-        words = sorted(p for p in new if not p.isspace())
-        groups = [words[i : i + 64] for i in range(0, len(words), 64)]
-        for group, ids in zip(groups, self._ids(["\n".join(g) for g in groups])):
-            ids = np.frombuffer(ids, "<u4")
-            ends = [-1, *np.flatnonzero(ids == self.line_end).tolist(), len(ids)]
-            self.pieces.update((p, ids[a + 1 : b].tobytes()) for p, a, b in zip(group, ends, ends[1:]))
-        spaces = sorted(p for p in new if p.isspace())
-        self.pieces.update(zip(spaces, self._ids(spaces)))
+    def _each(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, encoding many at a time: a line end between two is a token of its own."""
+        single = [k for k, w in enumerate(words) if w and "\n" not in w]
+        groups = [single[i : i + 64] for i in range(0, len(single), 64)]
+        out = dict.fromkeys(range(len(words)), b"")
+        for group, ids in zip(groups, self._ids(["\n".join(words[k] for k in g) for g in groups])):
+            line = np.frombuffer(ids, "<u4")
+            ends = [-1, *np.flatnonzero(line == self.line_end).tolist(), len(line)]
+            out.update((k, ids[4 * a + 4 : 4 * b]) for k, a, b in zip(group, ends, ends[1:]))
+        rest = [k for k, w in enumerate(words) if "\n" in w]
+        out.update(zip(rest, self._ids([words[k] for k in rest])))
+        return list(out.values())
 
     def _word_ids(self, words: list[str]) -> list[bytes | None]:
-        """Ids of words that follow a space."""
+        """Ids of words that follow a space; None for a word with white space at an end."""
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words.clear()
             new = words
-        cut = {w: PIECES.findall(" " + w) if w and not w[0].isspace() and not w[-1].isspace() else None for w in new}
-        self._learn_pieces({p for found in cut.values() if found for p in found})
-        piece = self.pieces.__getitem__
-        self.words.update((w, found and b"".join(map(piece, found))) for w, found in cut.items())
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        self.words.update(dict.fromkeys(new))
+        self.words.update(zip(plain, self._each([" " + w for w in plain])))
         return list(map(self.words.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -148,11 +140,11 @@ class WordEncoder:
         heads = parts.flatten().take(pa.array(first[:-1])).to_pylist()
         which = coded.indices.to_numpy().astype(np.int64)
         which[first[:-1]] = len(coded.dictionary) + np.arange(len(heads))
-        alone = np.diff(first) == 1
-        cut = [PIECES.findall(h) if one or (h and not h[-1].isspace()) else None for h, one in zip(heads, alone)]
         known = self._word_ids(coded.dictionary.to_pylist())
-        self._learn_pieces({p for found in cut if found for p in found})
-        known += [None if found is None else b"".join(map(self.pieces.__getitem__, found)) for found in cut]
+        # A text's first word follows no space. With white space at an end it may belong to what follows.
+        plain = [not h or not (h[0].isspace() or h[-1].isspace()) for h in heads]
+        plain = [ok and (bool(h) or one) for ok, h, one in zip(plain, heads, np.diff(first) == 1)]
+        known += [ids if ok else None for ids, ok in zip(self._each([h if ok else "" for h, ok in zip(heads, plain)]), plain)]
         size = np.array([-1 if ids is None else len(ids) // 4 for ids in known], np.int64)
         flat = np.frombuffer(b"".join(ids for ids in known if ids), "<u4")
         whole = np.flatnonzero(np.add.reduceat(size[which] < 0, first[:-1])) if len(which) else []
