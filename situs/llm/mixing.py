@@ -97,7 +97,7 @@ def _running(rows: DataFrame, amount: str, by: list[str], order: list[str], into
 
 def place_documents(docs: DataFrame) -> DataFrame:
     """Add ``first`` to ``docs(id, source, size, …)``: the words of its source before it."""
-    return _running(docs, "size", ["source"], ["id", "size"], "first", docs.select("size").count())
+    return _running(docs, "size", ["source"], ["id", "size"], "first", docs.select("id").count())
 
 
 def draw_blocks(placed: DataFrame, targets: DataFrame) -> DataFrame:

@@ -45,6 +45,8 @@ KEY_LENGTHS = (4, 7)
 # Samples of a similar pair agree less often than this once in several thousand pairs.
 LEAST_AGREEMENT = 0.6
 COUNTERS = 1 << 18
+# Text sampled at once; small enough for the arrays to stay in a core's cache.
+SAMPLED_BYTES = 1 << 20
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -96,10 +98,14 @@ def weighted_shingles(w: Words, weights: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[head], shingle[head], mean[head] * np.diff(head, append=len(text)).astype(np.float32)
 
 
-def _uniform(hash: np.ndarray, salt: int) -> np.ndarray:
-    """Float in (0, 1) per hash and salt."""
+def _uniform(hash: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two floats in (0, 1) per hash and salt."""
     x = (hash ^ np.uint64(salt)) * np.uint64(0x9FB21C651E98DF25)
-    return ((x >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0x9FB21C651E98DF25)
+    halves = x.view(np.uint32)
+    scale, half = np.float32(2.0**-24), np.float32(0.5)
+    return tuple(((halves[k::2] >> np.uint32(8)).astype(np.float32) + half) * scale for k in (0, 1))
 
 
 def draw_samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
@@ -114,8 +120,8 @@ def draw_samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, text
     head = np.flatnonzero(np.diff(text, prepend=-1))
     own, size, level = text[head], np.diff(head, append=len(text)), np.log(weight)
     for k in range(SAMPLES):
-        base = mix(np.array([5 * k + i + 1 for i in range(5)], np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        u = [_uniform(shingle, int(s)) for s in base]
+        salts = mix(np.arange(3 * k + 1, 3 * k + 4, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        u = [v for salt in salts for v in _uniform(shingle, int(salt))]
         r = -np.log(u[0] * u[1])
         t = np.floor(level / r + u[2])
         a = np.log(-np.log(u[3] * u[4])) - r * (t - u[2]) - r
@@ -131,7 +137,7 @@ def _signed(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in blocks(whole, "text")):
+        for batch in (b for whole in batches for b in blocks(whole, "text", SAMPLED_BYTES)):
             w = split_words(batch.column("text"))
             samples = draw_samples(*weighted_shingles(w, shared.value), batch.num_rows)
             out = pa.RecordBatch.from_arrays(
