@@ -37,8 +37,11 @@ def classful_network(address: Column) -> Column:
 
 
 def second_of(t: Column) -> Column:
-    """Whole second of a time in seconds, truncated toward zero (-1.5 gives -1)."""
-    return t.cast("long")
+    """Whole second of a time in seconds, truncated toward zero (-1.5 gives -1).
+
+    Null for a time whose second does not fit 64 bits.
+    """
+    return t.try_cast("long")
 
 
 def seconds_between(t: Column, start: int, end: int) -> Column:

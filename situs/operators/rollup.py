@@ -63,15 +63,15 @@ def top_keys_per_situation(alerts: DataFrame, k: int) -> DataFrame:
 def situation_profile(alerts: DataFrame) -> DataFrame:
     """Per situation: how many per-second keys there are and how many alerts they count.
 
-    All 14 labels appear, with zeros where a situation has no keys. The label
-    list is a fixed 14-row table, so joining it is a broadcast of known size.
+    All 14 labels appear, with zeros where a situation has no keys. The
+    summary has at most one row per label, so it is broadcast.
     """
     spark = alerts.sparkSession
     per_situation = unit_counts(alerts).groupBy("situation").agg(
         F.count(F.lit(1)).alias("keys"), F.sum("cnt").alias("alerts")
     )
     labels = spark.createDataFrame([(label,) for label in LABELS], "situation string")
-    joined = F.broadcast(labels).join(per_situation, "situation", "left")
+    joined = labels.join(F.broadcast(per_situation), "situation", "left")
     return joined.select(
         "situation",
         F.coalesce(F.col("keys"), F.lit(0)).cast("long").alias("keys"),

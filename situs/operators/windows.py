@@ -6,9 +6,9 @@ exist, so seconds below 0 or from ``L`` on never count, and ``W > L`` gives no
 windows. Empty windows have no rows.
 
 Windows are computed from per-second counts, never by looping over windows:
-the alerts are scanned once and counted per second (one shuffle), each
-per-second row is then copied into the ``W`` windows that hold its second and
-summed per window (a second shuffle). The number of windows does not change
+the alerts are scanned once and counted per second (one shuffle). The
+per-second rows of a key are brought together by blocks of time (a second
+shuffle), then copied into the ``W`` windows that hold their second and summed. The number of windows does not change
 the plan. Copying happens after the per-second aggregation, so repeated keys
 within a second are copied once, not once per alert.
 """
@@ -23,6 +23,9 @@ from situs.functions.columns import seconds_between
 from situs.operators.prepare import effective_fields
 from situs.operators.situations import count_situations
 
+# Window starts whose seconds are shuffled together.
+BLOCK_SECONDS = 600
+
 WINDOW_COLUMNS = ("win_start", "win_end", "situation", *DIMS, "cnt")
 
 
@@ -54,13 +57,25 @@ def windows_from_seconds(per_second: DataFrame, width: int, horizon: int) -> Dat
     """
     width, horizon = check_window(width, horizon)
     in_horizon = per_second.where((F.col("sec") >= 0) & (F.col("sec") < horizon))
-    copied = in_horizon.select(
-        F.explode(window_starts(F.col("sec"), width, horizon)).alias("win_start"),
+    # Rows are shuffled once per block of window starts, then copied and summed where they are.
+    size = max(BLOCK_SECONDS, width)
+    starts = window_starts(F.col("sec"), width, horizon)
+    blocked = in_horizon.where(F.size(starts) > 0).select(
+        F.explode(
+            F.sequence(F.floor(F.array_min(starts) / size), F.floor(F.array_max(starts) / size))
+        ).alias("block"),
+        "sec",
         "situation",
         *DIMS,
         "cnt",
     )
-    summed = copied.groupBy("win_start", "situation", *DIMS).agg(F.sum("cnt").alias("cnt"))
+    keys = ["block", "situation", *DIMS]
+    copied = blocked.repartition(*keys).select(
+        *keys,
+        F.explode(F.filter(starts, lambda s: F.floor(s / size) == F.col("block"))).alias("win_start"),
+        "cnt",
+    )
+    summed = copied.groupBy(*keys, "win_start").agg(F.sum("cnt").alias("cnt"))
     return summed.select(
         "win_start", (F.col("win_start") + (width - 1)).alias("win_end"), "situation", *DIMS, "cnt"
     )
@@ -156,13 +171,13 @@ def candidate_seconds(per_second: DataFrame, width: int, threshold: int) -> Data
     floor_count = -(-int(threshold) // int(width))
     if floor_count <= 1:
         return per_second
+    keys = ["situation", *DIMS]
     hot = (
         per_second.where(F.col("cnt") >= floor_count)
-        .select("situation", *DIMS)
+        .select(*(F.col(k).alias(f"hot_{k}") for k in keys))
         .distinct()
     )
-    keys = ["situation", *DIMS]
-    cond = [per_second[k].eqNullSafe(hot[k]) for k in keys]
+    cond = [F.col(k).eqNullSafe(F.col(f"hot_{k}")) for k in keys]
     return per_second.join(hot, cond, "left_semi")
 
 

@@ -1,9 +1,10 @@
 """Whole jobs: read, count, write and read back.
 
-Each job reads its input once, sets malformed input aside in a hidden
-``_rejected`` folder next to its output (Spark skips folders starting with
-``_`` when reading the output back), and writes its result into a folder
-that must not exist yet, so finished runs are never mixed.
+Each job counts its input in one pass. A log or count-file job makes a second
+pass to set malformed input aside in a hidden ``_rejected`` folder next to its
+output (Spark skips folders starting with ``_`` when reading the output back).
+Results go into a folder that must not exist yet, so finished runs are never
+mixed.
 """
 
 from __future__ import annotations
@@ -19,13 +20,22 @@ from situs.operators.situations import unit_counts
 from situs.operators.windows import check_window, range_counts, sliding_counts, windows_from_seconds
 from situs.sources import sinks, versions
 from situs.sources.versions import path_exists
-from situs.sources.alert_log import split_alert_log
+from situs.sources.alert_log import split_alert_log, without_second
 from situs.sources.count_lines import rollup_keys, split_count_lines
 
 REJECTED = "_rejected"
 
 
-def _set_aside(rejected: DataFrame, out_path: str) -> None:
+# Writer options for window folders. A day has tens of thousands of them, and on
+# a local disk most of the time goes into checksum files; other stores ignore this.
+WINDOW_WRITER_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def set_aside(rejected: DataFrame, out_path: str) -> None:
+    """Keep malformed lines (file, line number, line, reason) beside a job's output."""
     rejected.write.mode("errorifexists").parquet(f"{out_path}/{REJECTED}")
 
 
@@ -40,10 +50,11 @@ def log_to_second_counts(spark: SparkSession, lines: DataFrame, out_path: str) -
     if path_exists(spark, out_path):
         raise FileExistsError(f"output folder already exists: {out_path}")
     alerts, rejected = split_alert_log(lines)
+    rejected = rejected.unionByName(without_second(alerts))
     counts = unit_counts(alerts)
     keyed = counts.select(render_key(second_label(F.col("sec"))).alias("key"), "cnt")
     sinks.write_lines(sinks.count_lines_of(keyed), out_path)
-    _set_aside(rejected, out_path)
+    set_aside(rejected, out_path)
     return sinks.split_key_count(sinks.read_lines(spark, out_path))
 
 
@@ -64,7 +75,7 @@ def write_window_counts(spark: SparkSession, alerts: DataFrame, width: int, hori
     check_window(width, horizon)
     if path_exists(spark, out_path):
         raise FileExistsError(f"output folder already exists: {out_path}")
-    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path)
+    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path, WINDOW_WRITER_OPTIONS)
     return sinks.read_window_lines(spark, out_path)
 
 
@@ -77,8 +88,9 @@ def log_to_window_counts(spark: SparkSession, lines: DataFrame, width: int, hori
     if path_exists(spark, out_path):
         raise FileExistsError(f"output folder already exists: {out_path}")
     alerts, rejected = split_alert_log(lines)
-    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path)
-    _set_aside(rejected, out_path)
+    rejected = rejected.unionByName(without_second(alerts))
+    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path, WINDOW_WRITER_OPTIONS)
+    set_aside(rejected, out_path)
     written = sinks.split_key_count(sinks.read_window_lines(spark, out_path))
     bounds = F.split(F.substring_index(F.col("key"), ",", 1), "_")
     return written.select(
@@ -96,6 +108,7 @@ def log_range_counts(lines: DataFrame, start: int, end: int) -> tuple[DataFrame,
     Keys are rendered ``T_<start>_<end>,<situation>,<values…>``.
     """
     alerts, rejected = split_alert_log(lines)
+    rejected = rejected.unionByName(without_second(alerts))
     counts = range_counts(alerts, start, end)
     keyed = counts.select(render_key(window_label(F.col("win_start"), F.col("win_end"))).alias("key"), "cnt")
     return keyed, rejected
@@ -111,32 +124,24 @@ def count_files_to_totals(spark: SparkSession, lines: DataFrame, out_path: str)
         raise FileExistsError(f"output folder already exists: {out_path}")
     keyed, rejected = split_count_lines(lines)
     sinks.write_lines(sinks.count_lines_of(rollup_keys(keyed.select("key", "cnt"))), out_path)
-    _set_aside(rejected.select("count_file", "line_no", "line", "reason"), out_path)
+    set_aside(rejected.select("count_file", "line_no", "line", "reason"), out_path)
     return sinks.split_key_count(sinks.read_lines(spark, out_path))
 
 
-def store_second_counts(spark: SparkSession, alerts: DataFrame, table_root: str) -> DataFrame:
-    """Count all 14 situations per second and store them as a Parquet table.
+def store_second_counts(spark: SparkSession, alerts: DataFrame, folder: str, table: str) -> DataFrame:
+    """Count all 14 situations per second and store them as the table ``table``.
 
-    The table is partitioned by situation, so readers of a few situations
-    only list and read those folders. Each run writes a new version under
-    ``table_root`` and records it; readers of the table read the latest
-    recorded version, so a rerun replaces the earlier output instead of
-    adding to it, and nothing is overwritten in place.
+    Each run writes a folder of its own under ``folder``, partitioned by
+    situation, and then points the table, a view in the session's catalog, at
+    it. So a rerun replaces the earlier output for every reader, a run that
+    stops half-way changes nothing, and no file is overwritten.
     """
-    current = versions.latest(spark, table_root)
-    version = 0 if current is None else current[0] + 1
-    counts = unit_counts(alerts).repartition("situation", "sec")
-    path = versions.write_version(counts, table_root, version, partition_by=["situation"])
-    return spark.read.parquet(path).select("sec", "situation", *DIMS, "cnt")
-
-
-def read_stored_second_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest version of a table written by ``store_second_counts``."""
-    current = versions.latest(spark, table_root)
-    if current is None:
-        raise FileNotFoundError(f"no stored version under {table_root}")
-    return spark.read.parquet(current[1]).select("sec", "situation", *DIMS, "cnt")
+    path = versions.fresh_path(folder)
+    counts = unit_counts(alerts).hint("rebalance", "situation")
+    counts.write.mode("errorifexists").partitionBy("situation").parquet(path)
+    columns = ", ".join(("sec", "situation", *DIMS, "cnt"))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{path}`")
+    return spark.table(table)
 
 
 def resumable_window_counts(
@@ -157,11 +162,13 @@ def resumable_window_counts(
     chunk attempt writes its windows, one folder per window
     (``win=T_<start>_<end>``), into a new folder
     ``<out>/chunk=<k>/attempt=<id>``; only after that write has committed is
-    the attempt recorded in ``<out>/_done``. A restart with the same
-    arguments skips recorded chunks and redoes the others in fresh attempt
+    the attempt recorded in ``<out>/_done``. A restart skips recorded chunks and redoes the others in fresh attempt
     folders. Unrecorded attempts of a stopped run are never read, so the
     finished output equals an uninterrupted run wherever the stop came.
 
+    The first attempt's cut into chunks is kept in ``<out>/_layout`` and used by
+    every restart; another width or horizon is refused.
+
     ``stop_after`` ends the run after that many chunks have been written in
     this call (a planned stop) and returns ``None``; otherwise the finished
     output is returned as ``win_start, win_end, situation, DIMS…, cnt``.
@@ -169,6 +176,15 @@ def resumable_window_counts(
     width, horizon = check_window(width, horizon)
     n_windows = max(0, horizon - width + 1)
     per_chunk = max(1, math.ceil(n_windows / max(1, int(chunks))))
+    layout_path = f"{out_path}/_layout"
+    if path_exists(spark, layout_path):
+        layout = spark.read.parquet(layout_path).first()
+        if (layout["width"], layout["horizon"]) != (width, horizon):
+            raise ValueError(f"run was started with width {layout['width']} and horizon {layout['horizon']}")
+        per_chunk = layout["per_chunk"]
+    else:
+        layout = spark.createDataFrame([(width, horizon, per_chunk)], "width long, horizon long, per_chunk long")
+        layout.write.parquet(layout_path)
     n_chunks = math.ceil(n_windows / per_chunk) if n_windows else 0
     staging_root = f"{out_path}/_seconds"
     done_path = f"{out_path}/_done"
@@ -200,7 +216,9 @@ def resumable_window_counts(
         windows = windows.where(F.col("win_start").between(first, last))
         labelled = windows.withColumn("win", window_label(F.col("win_start"), F.col("win_end")))
         attempt = versions.fresh_path(f"{out_path}/chunk={chunk}")
-        labelled.repartitionByRange("win").write.mode("errorifexists").partitionBy("win").parquet(attempt)
+        tasks = sinks.writing_tasks(labelled)
+        writer = labelled.repartitionByRange(tasks, "win", "situation", *DIMS).sortWithinPartitions("win").write
+        writer.mode("errorifexists").options(**WINDOW_WRITER_OPTIONS).partitionBy("win").parquet(attempt)
         spark.createDataFrame([(chunk, attempt)], "chunk long, path string").write.mode("append").parquet(done_path)
         done[chunk] = attempt
         written += 1
@@ -262,17 +280,19 @@ def upsert_run_totals(spark: SparkSession, second_counts: DataFrame, store_path:
     return spark.read.parquet(f"{path}/totals").select("situation", *DIMS, "cnt")
 
 
-def merge_second_counts_store(spark: SparkSession, stored: DataFrame, alerts: DataFrame, out_path: str) -> DataFrame:
-    """Upsert the alerts' per-second counts into stored per-second counts.
+def merge_second_counts_store(spark: SparkSession, stored: DataFrame, alerts: DataFrame, store_path: str) -> DataFrame:
+    """Upsert the alerts' per-second counts into a store of per-second counts.
 
-    The stored side counts each run once (its distinct rows) and is summed
-    over runs; the alerts' counts are added to existing keys and new keys are
-    inserted. The merged table is written to ``out_path`` as the store's next
-    version, partitioned by situation, and returned.
+    The first merge starts the store from ``stored``, where each run counts once
+    (its distinct rows); later ones go on from the store. The alerts' counts are
+    added to existing keys and new keys are inserted. Each merge writes the
+    store's next version and returns it.
     """
     from situs.operators.stored import add_counts, runs_once_per_second
 
     keys = ["sec", "situation", *DIMS]
-    merged = add_counts(runs_once_per_second(stored), unit_counts(alerts), keys)
-    merged.write.mode("errorifexists").partitionBy("situation").parquet(out_path)
-    return spark.read.parquet(out_path).select(*keys, "cnt")
+    current = versions.latest(spark, store_path)
+    base = spark.read.parquet(current[1]).select(*keys, "cnt") if current else runs_once_per_second(stored)
+    merged = add_counts(base, unit_counts(alerts), keys)
+    path = versions.write_version(merged, store_path, current[0] + 1 if current else 0, partition_by=["situation"])
+    return spark.read.parquet(path).select(*keys, "cnt")

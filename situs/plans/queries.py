@@ -231,8 +231,10 @@ def merge_second_counts_store(spark: SparkSession, root: str) -> DataFrame:
 # --- raw log lines -------------------------------------------------------------------
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed alerts from the well-formed raw log lines."""
-    return alert_log.read_alerts(tables.alert_log(spark, root))
+    """Typed alerts from the well-formed raw log lines; the others are set aside."""
+    alerts, rejected = alert_log.split_alert_log(tables.alert_log(spark, root))
+    jobs.set_aside(rejected, new_work_path(spark, "read-alerts"))
+    return alerts.select("t", "src", "dst", "alert_class")
 
 
 def unpack_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +266,8 @@ def log_to_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def log_range_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts over the fixed hour straight from the raw log lines."""
-    keyed, _ = jobs.log_range_counts(tables.alert_log(spark, root), RANGE_START, RANGE_END)
+    keyed, rejected = jobs.log_range_counts(tables.alert_log(spark, root), RANGE_START, RANGE_END)
+    jobs.set_aside(rejected, new_work_path(spark, "log-range-counts"))
     return keyed
 
 
@@ -279,7 +282,8 @@ def alerts_to_second_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-second counts of the alert table stored as a table; a rerun replaces it."""
     from situs.session import work_dir
 
-    return jobs.store_second_counts(spark, tables.alerts(spark, root), f"{work_dir(spark)}/situs/tables/second_counts")
+    folder = f"{work_dir(spark)}/situs/tables/second_counts"
+    return jobs.store_second_counts(spark, tables.alerts(spark, root), folder, "situation_second_counts")
 
 
 def resume_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +297,10 @@ def resume_window_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- stored count lines ----------------------------------------------------------------
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Key and weight of every readable stored count line."""
-    return count_lines.read_counts(tables.count_lines(spark, root))
+    """Key and weight of every readable stored count line; the others are set aside."""
+    keyed, rejected = count_lines.split_count_lines(tables.count_lines(spark, root))
+    jobs.set_aside(rejected, new_work_path(spark, "read-counts"))
+    return keyed.select("key", "cnt")
 
 
 def quarantine_count_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -303,13 +309,20 @@ def quarantine_count_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_count_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of the stored count lines that fit the catalog."""
-    return count_lines.import_count_lines(tables.count_lines(spark, root))
+    """Typed rows of the stored count lines that fit the catalog; the others are set aside."""
+    return _imported(spark, root, "import-count-lines")
+
+
+def _imported(spark: SparkSession, root: str, name: str) -> DataFrame:
+    lines = tables.count_lines(spark, root)
+    jobs.set_aside(count_lines.unfit_count_lines(lines), new_work_path(spark, name))
+    return count_lines.import_count_lines(lines)
 
 
 def rollup_keys(spark: SparkSession, root: str) -> DataFrame:
     """Schema-free roll-up of the stored count lines."""
-    keyed, _ = count_lines.split_count_lines(tables.count_lines(spark, root))
+    keyed, rejected = count_lines.split_count_lines(tables.count_lines(spark, root))
+    jobs.set_aside(rejected, new_work_path(spark, "rollup-keys"))
     return count_lines.rollup_keys(keyed.select("key", "cnt"))
 
 
@@ -320,7 +333,7 @@ def count_files_to_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """True totals from the per-second stored count lines only."""
-    imported = count_lines.import_count_lines(tables.count_lines(spark, root))
+    imported = _imported(spark, root, "unit-line-totals")
     return rollup.rollup_counts(imported.where(F.col("kind") == "second"))
 
 

@@ -26,6 +26,7 @@ WINDOW_LABEL_PATTERN = r"\AT_-?[0-9]+_-?[0-9]+\z"
 
 REASON_TAB = "tab"
 REASON_WEIGHT = "weight"
+REASON_SITUATION = "situation"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -87,16 +88,8 @@ def _value_for(dim: str, label: Column, values: Column) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def import_count_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows from count lines that fit the catalog.
-
-    Columns ``count_file, line_no, kind, win_start, win_end, situation,
-    DIMS…, cnt``. ``kind`` is ``second`` (``T_<a>``, both bounds ``a``),
-    ``window`` (``T_<a>_<b>``) or ``total`` (no label, null bounds). The
-    situation label must be in the catalog and be followed by exactly its key
-    columns. Malformed lines, blank lines and lines that do not fit give no
-    row.
-    """
+def _typed(lines: DataFrame) -> DataFrame:
+    """Well-formed count lines as typed rows, with ``fits`` for those that fit the catalog."""
     keyed, _ = split_count_lines(lines)
     fields = line_fields(F.col("key"))
     first = F.get(fields, 0)
@@ -106,12 +99,13 @@ def import_count_lines(lines: DataFrame) -> DataFrame:
     label = F.get(fields, offset)
     values = F.slice(fields, offset + 2, F.greatest(F.size(fields) - offset - 1, F.lit(0)))
     expected = F.element_at(situation_columns_map(), label)
-    bounds = F.split(F.substring(first, 3, 1 << 20), "_", -1)
-    start = F.get(bounds, 0).try_cast("long")
-    end = F.when(is_window, F.get(bounds, 1).try_cast("long")).otherwise(start)
+    bounds = F.split(first, "_", -1)
+    start = F.get(bounds, 1).try_cast("long")
+    end = F.when(is_window, F.get(bounds, 2).try_cast("long")).otherwise(start)
     typed = keyed.select(
         "count_file",
         "line_no",
+        "line",
         F.when(is_second, "second").when(is_window, "window").otherwise("total").alias("kind"),
         F.when(is_second | is_window, start).alias("win_start"),
         F.when(is_second | is_window, end).alias("win_end"),
@@ -121,11 +115,31 @@ def import_count_lines(lines: DataFrame) -> DataFrame:
         expected.alias("_expected"),
         F.size(values).alias("_n"),
     )
-    return typed.where(
-        F.col("_expected").isNotNull()
-        & (F.col("_n") == F.col("_expected"))
-        & ((F.col("kind") == "total") | (F.col("win_start").isNotNull() & F.col("win_end").isNotNull()))
-    ).drop("_expected", "_n")
+    fits = (F.col("_n") == F.col("_expected")) & (
+        (F.col("kind") == "total") | (F.col("win_start").isNotNull() & F.col("win_end").isNotNull())
+    )
+    return typed.withColumn("fits", F.coalesce(fits, F.lit(False))).drop("_expected", "_n")
+
+def import_count_lines(lines: DataFrame) -> DataFrame:
+    """Typed rows from count lines that fit the catalog.
+
+    Columns ``count_file, line_no, kind, win_start, win_end, situation,
+    DIMS…, cnt``. ``kind`` is ``second`` (``T_<a>``, both bounds ``a``),
+    ``window`` (``T_<a>_<b>``) or ``total`` (no label, null bounds). The
+    situation label must be in the catalog and be followed by exactly its key
+    columns. Malformed lines, blank lines and lines that do not fit give no
+    row.
+    """
+    typed = _typed(lines)
+    return typed.where("fits").drop("line", "fits")
+
+
+def unfit_count_lines(lines: DataFrame) -> DataFrame:
+    """Lines that ``import_count_lines`` leaves out, blank ones apart: malformed ones and those that fit no situation."""
+    unfit = _typed(lines).where("NOT fits")
+    return quarantine_count_lines(lines).unionByName(
+        unfit.select("count_file", "line_no", "line", F.lit(REASON_SITUATION).alias("reason"))
+    )
 
 
 def read_count_files(spark, path: str) -> DataFrame:

@@ -28,19 +28,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields too few partitions.
-
-    A table stored as one file with one row group is read by a single task,
-    and so would be everything up to the first shuffle (the 14-way expansion
-    and the partial aggregate). When the scan has fewer partitions than the
-    cluster's parallelism its rows are dealt round-robin to that many
-    partitions; a large table already has many splits and is left as it is.
+# Number of partitions to deal the alert scan to; unset, the scan's own stay.
+SCAN_PARTITIONS_KEY = "spark.situs.scan.partitions"
+
+
+def dealt(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows to as many partitions as the session's setting asks for.
+
+    A table kept as one file with one row group is read by a single task, and
+    so would be everything up to the first shuffle. Whoever keeps alerts that
+    way can set ``spark.situs.scan.partitions`` to the number of cores.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    count = df.sparkSession.conf.get(SCAN_PARTITIONS_KEY, None)
+    return df.repartition(int(count)) if count else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
@@ -52,10 +52,9 @@ def alerts(spark: SparkSession, root: str) -> DataFrame:
     """Typed alerts ``t, src, dst, alert_class``.
 
     Every alert is expanded into up to 14 keys before the first shuffle, so
-    this scan is spread over the cluster when it yields too few partitions.
-    The smaller text and count tables are cheap per row and read as stored.
+    this scan can be dealt to more partitions (see ``dealt``).
     """
-    return spread(read_table(spark, root, ALERTS, ["t", "src", "dst", "alert_class"]))
+    return dealt(read_table(spark, root, ALERTS, ["t", "src", "dst", "alert_class"]))
 
 
 def alert_log(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from helpers import alerts_df, count_lines_df, key_counts, lines_df
 from situs.functions.catalog import DIMS
+from situs.functions.columns import render_key, second_label
 from situs.operators import rollup, situations, windows
 from situs.plans import jobs
-from situs.sources import sinks
+from situs.sources import alert_log, sinks
 
 ALERTS = [
     (0.10, "10.1.1.1", "200.1.1.5", "CVE-A"),
@@ -81,10 +82,68 @@ def test_resumed_window_job_matches_one_run(spark, scratch, stop_after):
 
 def test_store_rerun_replaces(spark, scratch):
     alerts = alerts_df(spark, ALERTS)
-    path = f"{scratch}/table"
-    jobs.store_second_counts(spark, alerts, path)
-    stored = jobs.store_second_counts(spark, alerts, path)
-    assert key_counts(stored) == key_counts(situations.unit_counts(alerts))
+    for _ in range(2):
+        jobs.store_second_counts(spark, alerts, f"{scratch}/table", "stored_seconds")
+    assert key_counts(spark.table("stored_seconds")) == key_counts(situations.unit_counts(alerts))
+
+
+def test_store_can_be_merged_into_again(spark, scratch):
+    stored = _runs(spark, [(1, 0, "S3-1", "10.1.1.1", None, None, None, None, 2)])
+    for times in (1, 2):
+        merged = key_counts(jobs.merge_second_counts_store(spark, stored, alerts_df(spark, ALERTS), f"{scratch}/store"))
+        assert merged[(0, "S3-1", "10.1.1.1", None, None, None, None)] == 2 + 2 * times
+
+
+def test_restart_keeps_the_first_layout(spark, scratch):
+    alerts, out = alerts_df(spark, ALERTS), f"{scratch}/run"
+    assert jobs.resumable_window_counts(spark, alerts, 3, 14, out, chunks=2, stop_after=1) is None
+    with pytest.raises(ValueError):
+        jobs.resumable_window_counts(spark, alerts, 4, 14, out)
+    finished = jobs.resumable_window_counts(spark, alerts, 3, 14, out, chunks=4)
+    assert key_counts(finished) == key_counts(windows.sliding_counts(alerts, 3, 14))
+
+
+def test_times_beyond_64_bits_are_set_aside_alone(spark, scratch):
+    lines = lines_df(spark, ["1e19,10.1.1.1,20.1.1.1,A", "1e19,10.1.1.1,20.1.1.1,A,2,10.1.1.1,20.1.1.1,B"])
+    assert alert_log.read_alerts(lines).count() == 3
+    out = f"{scratch}/seconds"
+    assert jobs.log_to_second_counts(spark, lines, out).count() == 14
+    rejected = spark.read.parquet(f"{out}/_rejected").collect()
+    assert sorted((r["line_no"], r["reason"]) for r in rejected) == [(1, "second"), (2, "second")]
+
+
+def test_classes_with_tabs_and_line_ends(spark, scratch):
+    odd = alerts_df(spark, [(0.5, "10.1.1.1", "20.1.1.1", "a\tb\nc\\n\r")])
+    keyed = situations.unit_counts(odd).select(render_key(second_label(F.col("sec"))).alias("key"), "cnt")
+    sinks.write_lines(sinks.count_lines_of(keyed), f"{scratch}/lines")
+    back = sinks.split_key_count(sinks.read_lines(spark, f"{scratch}/lines"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, keyed.collect()))
+
+
+def test_windows_at_block_edges(spark):
+    times = [0, 1, 598, 599, 600, 601, 1199, 1200, 1795]
+    alerts = alerts_df(spark, [(float(t), "10.1.1.1", None, None) for t in times])
+    got = {r["win_start"]: r["cnt"] for r in windows.sliding_counts(alerts, 5, 1800).collect()}
+    expected = {s: n for s in range(1796) if (n := sum(s <= t < s + 5 for t in times))}
+    assert got == expected
+
+
+def test_log_and_count_files_from_a_folder(spark, scratch):
+    for name, text in (("a.log", "1,10.1.1.1,20.1.1.1,A\n\nx,10.1.1.1\n"), ("b.log", "2,10.1.1.2,20.1.1.1,B\n")):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    alerts, rejected = alert_log.split_alert_log(alert_log.read_log_files(spark, scratch))
+    assert {(r["log_file"][-5:], r["line_no"]) for r in alerts.collect()} == {("a.log", 1), ("b.log", 1)}
+    assert [(r["line_no"], r["reason"]) for r in rejected.collect()] == [(3, "time")]
+
+
+@pytest.mark.parametrize("label", ["S1-3", "S1-4", "S2-5", "S3-4"])
+def test_single_situations_match_all(spark, label):
+    alerts = alerts_df(spark, ALERTS)
+    one = situations.situation_counts(alerts, label)
+    whole = situations.unit_counts(alerts).where(F.col("situation") == label)
+    columns = one.columns
+    assert sorted(map(str, one.collect())) == sorted(map(str, whole.select(*columns).collect()))
 
 
 def _runs(spark, rows):
