@@ -36,13 +36,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from situs.llm.words import BLOCK_BYTES, blocks
+from situs.llm.words import BLOCK_BYTES, blocks, hash_texts
 
 END_ID = 2
 # A file is closed when it has this many bytes.
 FILE_BYTES = 64 << 20
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 2_000_000
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<qB")
 # Stands for a missing document id.
@@ -100,8 +100,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        # Ids of a word after a space; None if it has white space at an end.
-        self.words: dict[str, bytes | None] = {}
+        self._forget()
         (self.line_end,) = np.frombuffer(self._ids(["\n"])[0], "<u4").tolist()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -120,38 +119,63 @@ class WordEncoder:
         out.update(zip(rest, self._ids([words[k] for k in rest])))
         return list(out.values())
 
-    def _word_ids(self, words: list[str]) -> list[bytes | None]:
-        """Ids of words that follow a space; None for a word with white space at an end."""
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = words
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(new))
-        self.words.update(zip(plain, self._each([" " + w for w in plain])))
-        return list(map(self.words.__getitem__, words))
+    def _forget(self) -> None:
+        """Start the memory of words anew: sorted hashes, and where each word's ids lie in ``ids``.
+
+        A word with white space at an end has size -1, as it can't be encoded on its own.
+        """
+        self.hash, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, "<u4")
+
+    def _remember(self, hash: np.ndarray, words: pa.Array) -> None:
+        """Add words that follow a space."""
+        new = words.to_pylist()
+        plain = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in new]
+        ids = self._each([" " + w if ok else "" for w, ok in zip(new, plain)])
+        size = np.array([len(i) // 4 for i in ids], np.int32)
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        both = np.concatenate([self.hash, hash])
+        order = np.argsort(both)
+        self.hash = both[order]
+        self.begin = np.concatenate([self.begin, begin])[order]
+        self.size = np.concatenate([self.size, np.where(plain, size, -1).astype(np.int32)])[order]
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """Place of each different word in the memory, after learning the new ones."""
+        hash = hash_texts(words)
+        place = np.searchsorted(self.hash, hash)
+        new = np.flatnonzero(np.append(self.hash, ~self.hash[-1:])[place] != hash) if len(self.hash) else np.arange(len(hash))
+        if len(self.hash) + len(new) > REMEMBERED_WORDS:
+            self._forget()
+            new = np.arange(len(hash))
+        if len(new):
+            self._remember(hash[new], words.take(pa.array(new)))
+        return np.searchsorted(self.hash, hash)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text of a string column, 4 bytes each; null is empty."""
+        if not len(texts):
+            return []
         parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
         first = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         # Different words of all texts are looked up once, then put in place together.
-        coded = parts.flatten().dictionary_encode()
-        heads = parts.flatten().take(pa.array(first[:-1])).to_pylist()
-        which = coded.indices.to_numpy().astype(np.int64)
-        which[first[:-1]] = len(coded.dictionary) + np.arange(len(heads))
-        known = self._word_ids(coded.dictionary.to_pylist())
+        words = parts.flatten()
+        coded = words.dictionary_encode()
+        found = self._find(coded.dictionary)
         # A text's first word follows no space. With white space at an end it may belong to what follows.
-        plain = [not h or not (h[0].isspace() or h[-1].isspace()) for h in heads]
-        plain = [ok and (bool(h) or one) for ok, h, one in zip(plain, heads, np.diff(first) == 1)]
-        known += [ids if ok else None for ids, ok in zip(self._each([h if ok else "" for h, ok in zip(heads, plain)]), plain)]
-        size = np.array([-1 if ids is None else len(ids) // 4 for ids in known], np.int64)
-        flat = np.frombuffer(b"".join(ids for ids in known if ids), "<u4")
-        whole = np.flatnonzero(np.add.reduceat(size[which] < 0, first[:-1])) if len(which) else []
+        heads = words.take(pa.array(first[:-1])).to_pylist()
+        plain = np.array([one if not h else not (h[0].isspace() or h[-1].isspace()) for h, one in zip(heads, np.diff(first) == 1)])
+        head_ids = self._each([h if ok else "" for h, ok in zip(heads, plain)])
+        head_size = np.array([len(i) // 4 for i in head_ids], np.int64)
+        size, begin = (x[found][coded.indices.to_numpy()].astype(np.int64) for x in (self.size, self.begin))
+        size[first[:-1]] = np.where(plain, head_size, -1)
+        begin[first[:-1]] = len(self.ids) + np.cumsum(head_size) - head_size
+        whole = np.flatnonzero(np.add.reduceat(size < 0, first[:-1]))
         size = np.maximum(size, 0)
-        begin, own = np.cumsum(size) - size, size[which]
-        total = np.concatenate([[0], np.cumsum(own)])
-        data = flat[np.arange(total[-1]) + np.repeat(begin[which] - total[:-1], own)]
+        total = np.concatenate([[0], np.cumsum(size)])
+        flat = np.concatenate([self.ids, np.frombuffer(b"".join(head_ids), "<u4")])
+        data = flat[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
         ends = total[first]
         out = [data[a:b].tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist())]
         for t, ids in zip(whole, self._ids([texts[int(t)].as_py() for t in whole])):

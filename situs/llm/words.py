@@ -107,6 +107,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, bounds, start, end, first, mix(total + size.astype(np.uint64) * _STEP))
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """64-bit hash of each whole text."""
+    data, bounds = text_bytes(texts)
+    size = np.diff(bounds)
+    power = np.full(int(size.max(initial=0)) + 1, np.uint64(0xD6E8FEB86659FD93))
+    power[0] = 1
+    power = np.multiply.accumulate(power)
+    value = _BYTE_VALUE[data] * power[np.arange(len(data)) - np.repeat(bounds[:-1], size)]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
+    return mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64) * _STEP)
+
+
 def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each run of ``length`` words inside one text, and the index of its first word."""
     n = len(words.hash) - length + 1
