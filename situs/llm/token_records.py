@@ -36,13 +36,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from situs.llm.words import BLOCK_BYTES, blocks, hash_texts
+from situs.llm.words import blocks, hash_texts
 
 END_ID = 2
 # A file is closed when it has this many bytes.
 FILE_BYTES = 64 << 20
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
+# Text encoded at once.
+ENCODED_BYTES = 2 << 20
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<qB")
 # Stands for a missing document id.
@@ -104,7 +106,12 @@ class WordEncoder:
         (self.line_end,) = np.frombuffer(self._ids(["\n"])[0], "<u4").tolist()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A few texts at a time, as an encoding takes far more room than its ids.
+        out = []
+        for k in range(0, len(texts), 128):
+            coded = self.tokenizer.encode_batch_fast(texts[k : k + 128], add_special_tokens=False)
+            out += [np.array(e.ids, "<u4").tobytes() for e in coded]
+        return out
 
     def _each(self, words: list[str]) -> list[bytes]:
         """Ids of each word, encoding many at a time: a line end between two is a token of its own."""
@@ -217,7 +224,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, id: str = "doc_i
             row = {"path": f"{folder}/{name}", "part": part, "file": files, "n_records": len(offsets), "n_tokens": tokens}
             return pa.RecordBatch.from_pylist([row])
 
-        for batch in (b for whole in batches for b in blocks(whole, "text", 2 * BLOCK_BYTES)):
+        for batch in (b for whole in batches for b in blocks(whole, "text", ENCODED_BYTES)):
             coded = encoder.encode(batch.column("text"))
             for id_, ids in zip(batch.column("id").to_pylist(), coded):
                 if out is None:
