@@ -42,7 +42,7 @@ END_ID = 2
 # A file is closed when it has this many bytes.
 FILE_BYTES = 64 << 20
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 3_000_000
 # Text encoded at once.
 ENCODED_BYTES = 2 << 20
 _MASK = 0xA282EAD8
@@ -142,11 +142,11 @@ class WordEncoder:
         size = np.array([len(i) // 4 for i in ids], np.int32)
         begin = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
-        both = np.concatenate([self.hash, hash])
-        order = np.argsort(both)
-        self.hash = both[order]
-        self.begin = np.concatenate([self.begin, begin])[order]
-        self.size = np.concatenate([self.size, np.where(plain, size, -1).astype(np.int32)])[order]
+        order = np.argsort(hash)
+        at = np.searchsorted(self.hash, hash[order])
+        self.hash = np.insert(self.hash, at, hash[order])
+        self.begin = np.insert(self.begin, at, begin[order])
+        self.size = np.insert(self.size, at, np.where(plain, size, -1)[order])
 
     def _find(self, words: pa.Array) -> np.ndarray:
         """Place of each different word in the memory, after learning the new ones."""
