@@ -148,15 +148,18 @@ def window_alarms(alerts: DataFrame, width: int, horizon: int, threshold: int) -
     near the alarms themselves. The pruning is exact.
     """
     width, horizon = check_window(width, horizon)
+    if width > horizon:
+        return alarms_from_seconds(_empty_seconds(alerts), width, horizon, threshold)
+    rows = effective_fields(_alerts_in_horizon(alerts, horizon))
+    return alarms_from_seconds(count_situations(rows, ("sec",), LABELS), width, horizon, threshold)
+
+
+def alarms_from_seconds(per_second: DataFrame, width: int, horizon: int, threshold: int) -> DataFrame:
+    """``window_alarms`` from per-second counts with one row per second and key."""
     threshold = int(threshold)
     if threshold < 1:
         raise ValueError(f"threshold must be at least 1, got {threshold}")
-    if width > horizon:
-        return windows_from_seconds(_empty_seconds(alerts), width, horizon)
-    rows = effective_fields(_alerts_in_horizon(alerts, horizon))
-    per_second = count_situations(rows, ("sec",), LABELS)
-    candidates = candidate_seconds(per_second, width, threshold)
-    windows = windows_from_seconds(candidates, width, horizon)
+    windows = windows_from_seconds(candidate_seconds(per_second, width, threshold), width, horizon)
     return windows.where(F.col("cnt") >= threshold)
 
 

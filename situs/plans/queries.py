@@ -371,7 +371,7 @@ def stream_window_counts(spark: SparkSession, root: str) -> DataFrame:
     checkpoint, sink = _stream_paths(spark, "stream-window-counts")
     alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
     streams.run_to_end(streams.start_window_counts(alerts, WINDOW_WIDTH, HORIZON, checkpoint, sink))
-    return streams.read_window_counts(spark, sink)
+    return streams.read_window_counts(spark, sink, WINDOW_WIDTH, HORIZON)
 
 
 def stream_window_alarms(spark: SparkSession, root: str) -> DataFrame:
@@ -380,10 +380,8 @@ def stream_window_alarms(spark: SparkSession, root: str) -> DataFrame:
 
     checkpoint, sink = _stream_paths(spark, "stream-window-alarms")
     alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
-    streams.run_to_end(
-        streams.start_window_counts(alerts, WINDOW_WIDTH, HORIZON, checkpoint, sink, threshold=ALARM_THRESHOLD)
-    )
-    return streams.read_window_counts(spark, sink)
+    streams.run_to_end(streams.start_window_counts(alerts, WINDOW_WIDTH, HORIZON, checkpoint, sink))
+    return streams.read_window_counts(spark, sink, WINDOW_WIDTH, HORIZON, ALARM_THRESHOLD)
 
 
 def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -402,7 +400,8 @@ def stream_log_counts(spark: SparkSession, root: str) -> DataFrame:
 
     checkpoint, sink = _stream_paths(spark, "stream-log-counts")
     lines = streams.log_line_stream(spark, tables.table_path(root, tables.ALERT_LOG))
-    streams.run_to_end(streams.start_log_counts(lines, checkpoint, sink))
+    for query in streams.start_log_counts(lines, checkpoint, sink):
+        streams.run_to_end(query)
     return streams.read_log_counts(spark, sink)
 
 
@@ -415,4 +414,4 @@ def stream_window_counts_bounded_lateness(spark: SparkSession, root: str) -> Dat
     streams.run_to_end(
         streams.start_bounded_window_counts(alerts, WINDOW_WIDTH, HORIZON, STREAM_LATENESS, checkpoint, sink)
     )
-    return streams.read_bounded_window_counts(spark, sink)
+    return streams.read_bounded_window_counts(spark, checkpoint, sink, WINDOW_WIDTH)

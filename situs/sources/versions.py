@@ -34,12 +34,13 @@ def ledger_path(root: str) -> str:
     return f"{root}/_versions"
 
 
-def recorded(spark: SparkSession, root: str) -> dict[int, str]:
-    """``{version: path}`` of the committed versions under ``root``."""
+def recorded(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """``{version: path}`` of the committed versions under ``root`` with a number above ``after``."""
     ledger = ledger_path(root)
     if not path_exists(spark, ledger):
         return {}
-    rows = spark.read.parquet(ledger).groupBy("version").agg(F.min("path").alias("path")).collect()
+    later = spark.read.parquet(ledger).where(F.col("version") > after)
+    rows = later.groupBy("version").agg(F.min("path").alias("path")).collect()
     return {row["version"]: row["path"] for row in rows}
 
 

@@ -9,32 +9,38 @@ failure has the same id and the same rows; if it was already recorded it is
 skipped, otherwise it is written again to a new folder, so the sink is
 idempotent across restarts: no row is lost or counted twice.
 
-Two sink shapes are used:
-
-* **updates** (``write_updates``): a stateful aggregation in ``update`` mode
-  emits, per batch, the keys whose counts changed with their new totals; the
-  current table is the newest row per key (``latest_rows``). Late alerts
-  simply update their second's or window's key.
-* **upserts** (``upsert_totals``): each batch's totals are added to the
-  previous version of a stored table, written as version ``v=<id>``.
+Two kinds of rows are stored:
+
+* **updates**: a stateful aggregation in ``update`` mode emits, per batch, the
+  keys whose counts changed with their new totals; the current table is the
+  newest row per key. Late alerts simply update their second's key.
+* **additions**: each batch's own counts; the current table is their sum.
+
+After every ``MERGE_AFTER`` batches the stored rows are merged into one row per
+key, so a read takes the merged rows and at most that many batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from situs.functions.catalog import DIMS
-from situs.operators.situations import expand_situations
-from situs.operators.stored import add_counts
-from situs.operators.windows import check_window, window_starts
+from situs.operators.prepare import filter_time_range
+from situs.operators.situations import alert_totals, expand_situations
+from situs.operators.windows import alarms_from_seconds, check_window, window_starts, windows_from_seconds
 from situs.sources import versions
-from situs.sources.alert_log import split_alert_log
+from situs.sources.alert_log import split_alert_log, without_second
 from situs.sources.tables import ALERT_LOG_SCHEMA, ALERTS_SCHEMA
 
 SECOND_KEYS = ("sec", "situation", *DIMS)
 WINDOW_KEYS = ("win_start", "situation", *DIMS)
 TOTAL_KEYS = ("situation", *DIMS)
+MERGE_AFTER = 50
+
+_KEY_SCHEMA = "situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
 
 
 def _parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
@@ -66,43 +72,49 @@ def log_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
     """Store one micro-batch under its id unless that id is already recorded."""
-    if batch_id in versions.recorded(batch.sparkSession, sink):
-        return
-    versions.write_version(batch, sink, batch_id, name="batch")
+    if batch_id not in versions.recorded(batch.sparkSession, sink, after=batch_id - 1):
+        versions.write_version(batch, sink, batch_id, name="batch")
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
-    """All recorded micro-batches of a sink, with their id as ``batch``."""
-    recorded = versions.recorded(spark, sink)
-    if not recorded:
-        return None
-    # One row per batch: the batch id of each recorded folder.
-    ids = spark.createDataFrame(
-        [(batch_id, path.rsplit("=", 1)[1]) for batch_id, path in recorded.items()], "batch long, _folder string"
-    )
-    rows = spark.read.option("basePath", sink).parquet(*recorded.values()).withColumnRenamed("batch", "_folder")
-    return rows.join(F.broadcast(ids), "_folder").drop("_folder")
-
-
-def write_updates(sink: str):
-    """``foreachBatch`` function that stores a batch's updated rows under its id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
-
-    return write
-
-
-def latest_rows(spark: SparkSession, sink: str, keys, value_cols, schema: str) -> DataFrame:
-    """The newest row per key across the recorded batches of an updates sink.
-
-    A hash aggregation with ``max_by`` on the batch id, so no sort is needed.
-    """
+    """The rows of a sink with their id as ``batch``: the merged ones and all batches after them."""
+    merged = versions.latest(spark, f"{sink}/merged")
+    recorded = versions.recorded(spark, sink, after=merged[0] if merged else -1)
+    rows = spark.read.parquet(merged[1]) if merged else None
+    if recorded:
+        # One row per batch: the batch id of each recorded folder.
+        ids = spark.createDataFrame(
+            [(batch_id, path.rsplit("=", 1)[1]) for batch_id, path in recorded.items()], "batch long, _folder string"
+        )
+        later = spark.read.option("basePath", sink).parquet(*recorded.values()).withColumnRenamed("batch", "_folder")
+        later = later.join(F.broadcast(ids), "_folder").drop("_folder")
+        rows = rows.unionByName(later) if merged else later
+    return rows
+
+
+def newest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge of updates: the count of each key's newest row, by a hash aggregation without a sort."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max_by("cnt", "batch").alias("cnt"))
+
+
+def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge of additions: the sum of each key's counts."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+
+
+def store_batch(batch: DataFrame, sink: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store one micro-batch, and merge the stored rows when ``MERGE_AFTER`` batches have come."""
+    write_batch(batch, sink, batch_id)
+    if (batch_id + 1) % MERGE_AFTER == 0:
+        spark, merged = batch.sparkSession, f"{sink}/merged"
+        if batch_id not in versions.recorded(spark, merged, after=batch_id - 1):
+            rows = merge(read_batches(spark, sink)).withColumn("batch", F.lit(batch_id).cast("long"))
+            versions.write_version(rows, merged, batch_id)
+
+
+def _read_merged(spark: SparkSession, sink: str, keys: tuple[str, ...], merge: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
     rows = read_batches(spark, sink)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    return spark.createDataFrame([], schema) if rows is None else merge(rows).select(*keys, "cnt")
 
 
 def run_to_end(query) -> None:
@@ -112,119 +124,72 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def _keyed_windows(expanded: DataFrame, width: int, horizon: int) -> DataFrame:
-    in_horizon = expanded.where((F.col("sec") >= 0) & (F.col("sec") < horizon))
-    return in_horizon.select(
-        F.explode(window_starts(F.col("sec"), width, horizon)).alias("win_start"), "situation", *DIMS, "cnt"
-    )
-
-
 def start_second_counts(alerts: DataFrame, checkpoint: str, sink: str, trigger_once: bool = True):
     """Start per-second counts of all 14 situations over an alert stream.
 
     A stateful ``groupBy`` with no watermark: every key stays in the state
     store, so an alert arriving hours late still updates its second.
     """
+    merge = newest(*SECOND_KEYS)
     counts = expand_situations(alerts).groupBy(*SECOND_KEYS).agg(F.sum("cnt").alias("cnt"))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(write_updates(sink))
+    writer = writer.foreachBatch(lambda batch, batch_id: store_batch(batch, sink, batch_id, merge))
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_second_counts(spark: SparkSession, sink: str) -> DataFrame:
-    schema = "sec long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    return latest_rows(spark, sink, list(SECOND_KEYS), ["cnt"], schema)
+    return _read_merged(spark, sink, SECOND_KEYS, newest(*SECOND_KEYS), f"sec long, {_KEY_SCHEMA}")
 
 
-def start_window_counts(alerts: DataFrame, width: int, horizon: int, checkpoint: str, sink: str, threshold=None):
-    """Start sliding-window counts over an alert stream.
+def start_window_counts(alerts: DataFrame, width: int, horizon: int, checkpoint: str, sink: str):
+    """Start the counts that sliding windows are read from.
 
-    Each alert's keys are copied into the windows that hold its second and
-    counted per window in the state store. With ``threshold`` only keys whose
-    updated count reaches it are written: an alarm is raised once and later
-    batches update its count.
+    The state holds one row per second and key, not one per window; the rows
+    are copied into their windows when they are read.
     """
     width, horizon = check_window(width, horizon)
-    windows = _keyed_windows(expand_situations(alerts), width, horizon)
-    counts = windows.groupBy(*WINDOW_KEYS).agg(F.sum("cnt").alias("cnt"))
-    counts = counts.withColumn("win_end", F.col("win_start") + (width - 1))
-    if threshold is not None:
-        counts = counts.where(F.col("cnt") >= int(threshold))
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(write_updates(sink)).trigger(availableNow=True).start()
-
-
-def read_window_counts(spark: SparkSession, sink: str) -> DataFrame:
-    schema = "win_start long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long, win_end long"
-    rows = latest_rows(spark, sink, list(WINDOW_KEYS), ["cnt", "win_end"], schema)
-    return rows.select("win_start", "win_end", "situation", *DIMS, "cnt")
-
-
-def upsert_totals(store: str):
-    """``foreachBatch`` function adding a batch's totals to the stored totals.
+    return start_second_counts(filter_time_range(alerts, 0, horizon - 1), checkpoint, sink)
 
-    Version ``<id>`` of the store is the previous recorded version plus this
-    batch. A replayed batch that was already recorded is skipped; one that
-    was not is recomputed from the same predecessor.
-    """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        recorded = versions.recorded(spark, store)
-        if batch_id in recorded:
-            return
-        earlier = [v for v in recorded if v < batch_id]
-        delta = expand_situations(batch).groupBy(*TOTAL_KEYS).agg(F.sum("cnt").alias("cnt"))
-        if earlier:
-            totals = add_counts(spark.read.parquet(recorded[max(earlier)]), delta, TOTAL_KEYS)
-        else:
-            totals = delta
-        versions.write_version(totals, store, batch_id)
 
-    return upsert
+def read_window_counts(spark: SparkSession, sink: str, width: int, horizon: int, threshold: int | None = None) -> DataFrame:
+    """Current sliding-window counts; with ``threshold``, the alarms: one row per window and key that reaches it."""
+    seconds = read_second_counts(spark, sink)
+    if threshold is None:
+        return windows_from_seconds(seconds, width, horizon)
+    return alarms_from_seconds(seconds, width, horizon, threshold)
 
 
 def start_running_totals(alerts: DataFrame, checkpoint: str, store: str):
-    """Start whole-trace totals of all 14 situations, upserted per batch."""
-    writer = alerts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_totals(store))
+    """Start whole-trace totals of all 14 situations; each batch adds its own totals to the stored table."""
+    merge = summed(*TOTAL_KEYS)
+    writer = alerts.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: store_batch(alert_totals(batch), store, batch_id, merge))
     return writer.trigger(availableNow=True).start()
 
 
 def read_running_totals(spark: SparkSession, store: str) -> DataFrame:
-    schema = "situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    current = versions.latest(spark, store)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(current[1]).select(*TOTAL_KEYS, "cnt")
+    return _read_merged(spark, store, TOTAL_KEYS, summed(*TOTAL_KEYS), _KEY_SCHEMA)
 
 
-def start_log_counts(lines: DataFrame, checkpoint: str, sink: str):
-    """Start per-second counts over a stream of raw log lines.
+def start_log_counts(lines: DataFrame, checkpoint: str, sink: str) -> list:
+    """Start per-second counts over a stream of raw log lines; returns two queries.
 
-    Each batch sets its malformed lines aside under ``<sink>/_rejected`` and
-    passes the parsed alerts to a stateful per-second count, whose updates go
-    to ``<sink>/counts``. Both writes are keyed by batch id.
+    The first counts the well-formed lines' alerts, with its state in the
+    checkpoint, into ``<sink>/counts``. The second writes malformed lines (file,
+    line number, line, reason) to ``<sink>/rejected``.
     """
-    counts_sink = f"{sink}/counts"
-    rejected_sink = f"{sink}/_rejected"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        alerts, rejected = split_alert_log(batch)
-        write_batch(rejected, rejected_sink, batch_id)
-        delta = expand_situations(alerts).groupBy(*SECOND_KEYS).agg(F.sum("cnt").alias("cnt"))
-        write_batch(delta, counts_sink, batch_id)
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return writer.trigger(availableNow=True).start()
+    alerts, rejected = split_alert_log(lines)
+    rejected = rejected.unionByName(without_second(alerts))
+    aside = rejected.writeStream.option("checkpointLocation", f"{checkpoint}/rejected").trigger(availableNow=True)
+    return [
+        start_second_counts(alerts, f"{checkpoint}/counts", f"{sink}/counts"),
+        aside.format("parquet").start(f"{sink}/rejected"),
+    ]
 
 
 def read_log_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Per-second counts of a log stream: the per-batch counts summed per key."""
-    schema = "sec long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    rows = read_batches(spark, f"{sink}/counts")
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.groupBy(*SECOND_KEYS).agg(F.sum("cnt").alias("cnt"))
+    """Current per-second counts of a log stream."""
+    return read_second_counts(spark, f"{sink}/counts")
 
 
 def start_bounded_window_counts(
@@ -238,21 +203,26 @@ def start_bounded_window_counts(
     arrive later are ignored. State stays bounded by the windows still open.
     """
     width, horizon = check_window(width, horizon)
-    windows = _keyed_windows(expand_situations(alerts), width, horizon)
+    in_horizon = expand_situations(filter_time_range(alerts, 0, horizon - 1))
+    windows = in_horizon.select(
+        F.explode(window_starts(F.col("sec"), width, horizon)).alias("win_start"), "situation", *DIMS, "cnt"
+    )
     timed = windows.withColumn("win_end_ts", F.timestamp_seconds(F.col("win_start") + (width - 1)))
     counts = (
         timed.withWatermark("win_end_ts", f"{int(lateness_seconds)} seconds")
         .groupBy("win_end_ts", *WINDOW_KEYS)
         .agg(F.sum("cnt").alias("cnt"))
-        .select("win_start", (F.col("win_start") + (width - 1)).alias("win_end"), "situation", *DIMS, "cnt")
+        .select(*WINDOW_KEYS, "cnt")
     )
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(write_updates(sink)).trigger(availableNow=True).start()
+    return writer.foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)).trigger(availableNow=True).start()
 
 
-def read_bounded_window_counts(spark: SparkSession, sink: str) -> DataFrame:
-    schema = "win_start long, win_end long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
+def read_bounded_window_counts(spark: SparkSession, checkpoint: str, sink: str, width: int) -> DataFrame:
+    """Closed windows from the sink, and those still open, with their counts so far, from the state store."""
     rows = read_batches(spark, sink)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.select("win_start", "win_end", "situation", *DIMS, "cnt")
+    counts = spark.createDataFrame([], f"win_start long, {_KEY_SCHEMA}") if rows is None else rows.select(*WINDOW_KEYS, "cnt")
+    if versions.path_exists(spark, f"{checkpoint}/commits/0"):
+        state = spark.read.format("statestore").load(checkpoint)
+        counts = counts.unionByName(state.select(*(F.col("key")[k].alias(k) for k in WINDOW_KEYS), F.col("value")["sum"].alias("cnt")))
+    return counts.select("win_start", (F.col("win_start") + (width - 1)).alias("win_end"), "situation", *DIMS, "cnt")

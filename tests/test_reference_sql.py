@@ -23,9 +23,13 @@ CASES = {
     "selected_situation_counts": (q.selected_situation_counts, qsql.SELECTED_SITUATION_COUNTS_SQL),
     "situation_totals": (q.situation_totals, qsql.SITUATION_TOTALS_SQL),
     "s1_2_dst_srcnet_class": (q.s1_2_dst_srcnet_class, qsql.SITUATION_COUNTS_SQL["S1-2"]),
+    "s1_3_src_dstnet_class": (q.s1_3_src_dstnet_class, qsql.SITUATION_COUNTS_SQL["S1-3"]),
+    "s1_4_srcnet_dstnet_class": (q.s1_4_srcnet_dstnet_class, qsql.SITUATION_COUNTS_SQL["S1-4"]),
     "s2_4_dst_srcnet": (q.s2_4_dst_srcnet, qsql.SITUATION_COUNTS_SQL["S2-4"]),
+    "s2_5_src_dstnet": (q.s2_5_src_dstnet, qsql.SITUATION_COUNTS_SQL["S2-5"]),
     "s3_1_src": (q.s3_1_src, qsql.SITUATION_COUNTS_SQL["S3-1"]),
     "s3_2_dst": (q.s3_2_dst, qsql.SITUATION_COUNTS_SQL["S3-2"]),
+    "s3_4_srcnet": (q.s3_4_srcnet, qsql.SITUATION_COUNTS_SQL["S3-4"]),
     "s3_5_dstnet": (q.s3_5_dstnet, qsql.SITUATION_COUNTS_SQL["S3-5"]),
     "bucket_seconds": (q.bucket_seconds, qsql.BUCKET_SECONDS_SQL),
     "enrich_networks": (q.enrich_networks, qsql.ENRICH_NETWORKS_SQL),

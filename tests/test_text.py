@@ -80,6 +80,28 @@ def test_malformed_lines_are_set_aside(spark, line, reason):
     assert alert_log.read_alerts(lines).count() == 1
 
 
+def test_lines_of_files_are_numbered(spark, tmp_path):
+    texts = {"a.log": [f"{i}.5,10.1.1.{i % 200},20.1.1.1,A" for i in range(3000)], "b.log": ["x", "", "1.0,10.1.1.1,20.1.1.1,B"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Small splits, so that one file is read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = alert_log.read_log_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((r["log_file"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in rows)
+    assert got == [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
+
+
+def test_count_files_are_read(spark, tmp_path):
+    (tmp_path / "part-0").write_text("T_0,S3-3,A\t2\nT_1,S3-3,A\t3\n")
+    (tmp_path / "part-1").write_text("T_0,S3-3,B\t4\n")
+    keyed = count_lines.read_counts(count_lines.read_count_files(spark, str(tmp_path)))
+    assert {r["key"]: r["cnt"] for r in count_lines.rollup_keys(keyed).collect()} == {"S3-3,A": 5, "S3-3,B": 4}
+
+
 def test_repeated_lines_count_again(spark):
     lines = lines_df(spark, ["1.0,10.1.1.1,20.1.1.1,A"] * 3)
     counts = situations.unit_counts(alert_log.read_alerts(lines))
