@@ -34,15 +34,17 @@ def filter_time_range(alerts: DataFrame, start: int, end: int) -> DataFrame:
     return alerts.where(seconds_between(F.col("t"), start, end))
 
 
-def effective_fields(alerts: DataFrame) -> DataFrame:
+def effective_fields(alerts: DataFrame, *keep: str) -> DataFrame:
     """Apply the truncation rule: an alert ends at its first missing field.
 
     Rows without a source, or whose second does not fit 64 bits, yield no key
-    and are dropped; a missing target also hides the class. The result has ``sec``, the three fields and both
-    networks, ready for counting.
+    and are dropped; a missing target also hides the class. The result has the
+    columns to ``keep``, ``sec``, the three fields and both networks, ready for
+    counting.
     """
     kept = alerts.where(F.col("src").isNotNull() & second_of(F.col("t")).isNotNull())
     return kept.select(
+        *keep,
         second_of(F.col("t")).alias("sec"),
         F.col("src"),
         F.col("dst"),

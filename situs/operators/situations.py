@@ -149,20 +149,21 @@ def expand_situations(alerts: DataFrame) -> DataFrame:
     A complete alert gives 14 rows, a truncated one 3, 1 or 0. Summing ``cnt``
     per ``(sec, situation, key)`` gives ``unit_counts``.
     """
-    rows = effective_fields(alerts)
-    present = 1 + F.col("dst").isNotNull().cast("int") + F.col("alert_class").isNotNull().cast("int")
+    tagged = effective_fields(alerts).select("sec", F.inline(situation_keys()))
+    return tagged.select("sec", "situation", *DIMS, F.lit(1).cast("long").alias("cnt"))
+
+
+def situation_keys():
+    """Array of the keys (``situation, DIMS…``) that a prepared alert row yields."""
     null = F.lit(None).cast("string")
-    keys = F.array(
-        *[
-            F.struct(
-                F.lit(label).alias("situation"),
-                *[(F.col(d) if d in COLUMNS[label] else null).alias(d) for d in DIMS],
-                F.lit(DEPTH[label]).alias("need"),
-            )
-            for label in LABELS
-        ]
-    )
-    tagged = rows.select("sec", F.filter(keys, lambda k: k["need"] <= present).alias("keys"))
-    return tagged.select("sec", F.inline("keys")).select(
-        "sec", "situation", *DIMS, F.lit(1).cast("long").alias("cnt")
-    )
+
+    def keys(depth: int):
+        return F.array(
+            *[
+                F.struct(F.lit(label).alias("situation"), *[(F.col(d) if d in COLUMNS[label] else null).alias(d) for d in DIMS])
+                for label in LABELS
+                if DEPTH[label] <= depth
+            ]
+        )
+
+    return F.when(F.col("alert_class").isNotNull(), keys(3)).when(F.col("dst").isNotNull(), keys(2)).otherwise(keys(1))

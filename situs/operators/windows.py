@@ -81,8 +81,8 @@ def windows_from_seconds(per_second: DataFrame, width: int, horizon: int) -> Dat
     )
 
 
-def _alerts_in_horizon(alerts: DataFrame, horizon: int) -> DataFrame:
-    # Only seconds 0 … L-1 can fall in a window; the bound reaches the scan.
+def alerts_in_horizon(alerts: DataFrame, horizon: int) -> DataFrame:
+    """Alerts of seconds 0 … L-1, which alone can fall in a window; the bound reaches the scan."""
     return alerts.where(seconds_between(F.col("t"), 0, horizon - 1))
 
 
@@ -91,7 +91,7 @@ def sliding_counts(alerts: DataFrame, width: int, horizon: int, labels=LABELS) -
     width, horizon = check_window(width, horizon)
     if width > horizon:
         return windows_from_seconds(_empty_seconds(alerts), width, horizon)
-    rows = effective_fields(_alerts_in_horizon(alerts, horizon))
+    rows = effective_fields(alerts_in_horizon(alerts, horizon))
     per_second = count_situations(rows, ("sec",), check_labels(list(labels)))
     return windows_from_seconds(per_second, width, horizon)
 
@@ -132,7 +132,7 @@ def window_totals(alerts: DataFrame, width: int, horizon: int) -> DataFrame:
     width, horizon = check_window(width, horizon)
     if width > horizon:
         return count_situations(effective_fields(alerts.where(F.lit(False))), (), LABELS)
-    rows = effective_fields(_alerts_in_horizon(alerts, horizon))
+    rows = effective_fields(alerts_in_horizon(alerts, horizon))
     lo = F.greatest(F.lit(0).cast("long"), F.col("sec") - (width - 1))
     hi = F.least(F.col("sec"), F.lit(horizon - width).cast("long"))
     weighted = rows.withColumn("_windows", F.greatest(hi - lo + 1, F.lit(0).cast("long")))
@@ -150,7 +150,7 @@ def window_alarms(alerts: DataFrame, width: int, horizon: int, threshold: int) -
     width, horizon = check_window(width, horizon)
     if width > horizon:
         return alarms_from_seconds(_empty_seconds(alerts), width, horizon, threshold)
-    rows = effective_fields(_alerts_in_horizon(alerts, horizon))
+    rows = effective_fields(alerts_in_horizon(alerts, horizon))
     return alarms_from_seconds(count_situations(rows, ("sec",), LABELS), width, horizon, threshold)
 
 
@@ -205,7 +205,7 @@ def approx_window_heavy_keys(
     if width > horizon:
         base = windows_from_seconds(_empty_seconds(alerts), width, horizon)
     else:
-        rows = effective_fields(_alerts_in_horizon(alerts, horizon))
+        rows = effective_fields(alerts_in_horizon(alerts, horizon))
         per_second = count_situations(rows, ("sec",), LABELS)
         base = windows_from_seconds(candidate_seconds(per_second, width, lowered), width, horizon)
     return base.where(F.col("cnt") >= lowered).select(

@@ -20,7 +20,7 @@ from situs.operators.situations import unit_counts
 from situs.operators.windows import check_window, range_counts, sliding_counts, windows_from_seconds
 from situs.sources import sinks, versions
 from situs.sources.versions import path_exists
-from situs.sources.alert_log import split_alert_log, without_second
+from situs.sources.alert_log import read_log_files, split_alert_log, without_second
 from situs.sources.count_lines import rollup_keys, split_count_lines
 
 REJECTED = "_rejected"
@@ -58,6 +58,22 @@ def log_to_second_counts(spark: SparkSession, lines: DataFrame, out_path: str) -
     return sinks.split_key_count(sinks.read_lines(spark, out_path))
 
 
+def log_files_to_totals(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
+    """From a folder of alert log files to totals per situation and key.
+
+    Per-second counts go to ``<out>/seconds`` as count files, with the malformed
+    lines beside them; the totals in ``<out>/totals`` are summed from those files.
+    Returns the written totals as ``key, cnt``.
+    """
+    if path_exists(spark, out_path):
+        raise FileExistsError(f"output folder already exists: {out_path}")
+    per_second = log_to_second_counts(spark, read_log_files(spark, log_path), f"{out_path}/seconds")
+    key = F.col("key").substr(F.instr("key", ",") + 1, F.length("key"))
+    totals = per_second.groupBy(key.alias("key")).agg(F.sum("cnt").alias("cnt"))
+    sinks.write_lines(sinks.count_lines_of(totals), f"{out_path}/totals")
+    return sinks.split_key_count(sinks.read_lines(spark, f"{out_path}/totals"))
+
+
 def window_lines(windows: DataFrame) -> DataFrame:
     """``win, line`` export rows of window counts."""
     label = window_label(F.col("win_start"), F.col("win_end"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from situs.functions.catalog import COLUMNS
-from situs.operators import prepare, rollup, situations, stored, windows
+from situs.operators import prepare, reports, rollup, situations, stored, windows
 from situs.plans import jobs
 from situs.session import new_work_path
 from situs.sources import alert_log, count_lines, sinks, tables
@@ -36,6 +36,11 @@ ALARM_THRESHOLD = 50
 HEAVY_KEY_ERROR = 0.01
 # Keys kept per situation by the top-keys report.
 TOP_K = 10
+# Sources kept per window by the scanner report, and different targets that make a scan.
+TOP_SOURCES = 3
+SCAN_TARGETS = 10
+# Seconds after being a target in which a host's own alerts are suspicious.
+TURN_SECONDS = 60
 # The resumable window job: chunks of window starts, and the planned stop
 # of its first attempt (after this many chunks) before it is restarted.
 RESUME_CHUNKS = 6
@@ -163,6 +168,43 @@ def situation_profile(spark: SparkSession, root: str) -> DataFrame:
     return rollup.situation_profile(tables.alerts(spark, root))
 
 
+# --- reports -----------------------------------------------------------------------------
+
+def network_pair_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts from each network to each network."""
+    return reports.network_pair_matrix(tables.alerts(spark, root))
+
+
+def top_sources_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest sources of every sliding window."""
+    return reports.top_sources_per_window(tables.alerts(spark, root), WINDOW_WIDTH, HORIZON, TOP_SOURCES)
+
+
+def scan_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Sources that hit many different targets within a sliding window."""
+    return reports.scan_alarms(tables.alerts(spark, root), WINDOW_WIDTH, HORIZON, SCAN_TARGETS)
+
+
+def alarm_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Window alarms joined into unbroken incidents."""
+    return reports.alarm_incidents(tables.alerts(spark, root), WINDOW_WIDTH, HORIZON, ALARM_THRESHOLD)
+
+
+def distinct_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Window alarms, reporting those that count the very same alerts once."""
+    return reports.distinct_alarms(tables.alerts(spark, root), WINDOW_WIDTH, HORIZON, ALARM_THRESHOLD)
+
+
+def targets_turned_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts that raise alerts soon after being a target."""
+    return reports.targets_turned_sources(tables.alerts(spark, root), TURN_SECONDS)
+
+
+def stored_vs_recount_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Stored per-second counts of each run beside a recount of its archived alerts."""
+    return reports.stored_vs_recount_diff(tables.second_counts(spark, root), tables.run_alerts(spark, root))
+
+
 # --- stored per-second counts ----------------------------------------------------------
 
 def rollup_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ ALERTS = "alerts"
 ALERT_LOG = "alert_log"
 SECOND_COUNTS = "second_counts"
 COUNT_LINES = "count_lines"
+RUN_ALERTS = "run_alerts"
 
 ALERTS_SCHEMA = "t double, src string, dst string, alert_class string"
 ALERT_LOG_SCHEMA = "log_file string, line_no long, line string"
@@ -70,3 +71,8 @@ def second_counts(spark: SparkSession, root: str) -> DataFrame:
 def count_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored count-file lines ``count_file, line_no, line``."""
     return read_table(spark, root, COUNT_LINES, ["count_file", "line_no", "line"])
+
+
+def run_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Archived alerts of the stored runs ``run_id, t, src, dst, alert_class``."""
+    return read_table(spark, root, RUN_ALERTS, ["run_id", "t", "src", "dst", "alert_class"])
