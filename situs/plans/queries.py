@@ -2,7 +2,7 @@
 
 Every function here takes ``(spark, root)``, where ``root`` is the folder
 that holds the Parquet tables (``alerts.parquet``, ``alert_log.parquet``,
-``second_counts.parquet``, ``count_lines.parquet``), reads whole tables and
+``second_counts.parquet``, ``count_lines.parquet``, ``run_alerts.parquet``), reads whole tables and
 returns a DataFrame. Parameters that a job needs (a range of seconds, a
 window width, a threshold) are the module constants below; call the
 operators directly for other values.
