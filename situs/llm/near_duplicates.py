@@ -8,12 +8,15 @@ sample with the probability of their weighted Jaccard similarity.
 
 1. Texts that are equal become one class member at once (by SHA-256).
 2. Each band of samples gives keys of growing length. Documents that share a
-   key are linked to that key's first document only, so a key that a third of
-   all documents share costs one link each. The longer keys split groups that
-   merely share a passage into groups of truly similar texts.
+   key are first linked to one of them, the one that shares most keys with others
+   and so is likely the original of edited copies. The longer keys split groups
+   that merely share a passage into groups of truly similar texts.
 3. Links whose samples agree too rarely are dropped, the rest are verified by
    the exact weighted Jaccard similarity of the two whole texts.
-4. Connected components of the verified links are the classes.
+4. Documents that share a key and are not yet connected are compared with each
+   other, in blocks of bounded size, and their links verified in the same way.
+   Together, every two documents that share a key are connected or compared.
+5. Connected components of the verified links are the classes.
 
 Word frequencies are kept in ``COUNTERS`` hashed counters, whatever the size of
 the corpus; words that share a counter share its count, alike in all texts.
@@ -45,6 +48,9 @@ KEY_LENGTHS = (4, 7)
 # Samples of a similar pair agree less often than this once in several thousand pairs.
 LEAST_AGREEMENT = 0.6
 COUNTERS = 1 << 18
+# Documents on either side of a block whose samples are compared, and pairs compared at once.
+BLOCK_DOCUMENTS = 512
+BLOCK_PAIRS = 1 << 15
 # Text sampled at once; small enough for the arrays to stay in a core's cache.
 SAMPLED_BYTES = 1 << 20
 
@@ -178,19 +184,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, weights: np.ndarray) -> DataFra
     )
 
 
-def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id`` (the least id of its class) and ``class_size``."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    weights = word_weights(docs)
-    signed = _signed(docs, weights).checkpoint()
-    first = signed.groupBy("copy").agg(F.min("id").alias("id"))
-    members = signed.select("id", "copy").join(first.withColumnRenamed("id", "first"), "copy")
-    members = members.groupBy("id").agg(F.min("first").alias("first"))
-    signed = signed.join(first.select("id"), "id", "left_semi").select("id", "samples")
-
-    # The key's document with the least hash leads it; the same hash for all keys makes few different leaders.
+def _shared_keys(signed: DataFrame) -> DataFrame:
+    """``id, key`` for each band and key length, of keys that several documents share."""
     keys = signed.select(
         "id",
         F.explode(
@@ -203,9 +198,86 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
             )
         ).alias("key"),
     )
-    order = F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("id"))
-    leaders = keys.groupBy("key").agg(F.min(order)["id"].alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b")
-    pairs = keys.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    return keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` of different classes whose samples agree often enough, from rows sorted by block and side."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        # The last block of a batch may go on in the next one.
+        cut = int(np.searchsorted(block, block[-1])) if len(block) else 0
+        if rest and len(block) and block[0] != rest[-1].column("block")[-1].as_py():
+            yield from _likely_pairs(pa.concat_batches(rest))
+            rest = []
+        if cut:
+            yield from _likely_pairs(pa.concat_batches([*rest, batch.slice(0, cut)]))
+            rest = []
+        if len(block):
+            rest.append(batch.slice(cut))
+    if rest:
+        yield from _likely_pairs(pa.concat_batches(rest))
+
+
+def _likely_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    block, side, group = (batch.column(c).to_numpy() for c in ("block", "side", "class"))
+    samples = batch.column("samples").flatten().to_numpy().reshape(-1, SAMPLES)
+    left = np.flatnonzero(side == 0)
+    begin = np.searchsorted(block, block[left], "right")
+    right = np.flatnonzero(side == 1)
+    first, last = np.searchsorted(right, left), np.searchsorted(right, begin)
+    part = np.cumsum(last - first) // BLOCK_PAIRS
+    for k in np.split(np.arange(len(left)), np.flatnonzero(np.diff(part)) + 1):
+        size = last[k] - first[k]
+        a = np.repeat(left[k], size)
+        b = right[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first[k], size)]
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        likely = (samples[a] == samples[b]).sum(axis=1) >= int(LEAST_AGREEMENT * SAMPLES)
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(x[likely])) for x in (a, b)], ["a", "b"])
+
+
+def _pairs_apart(shared: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Likely pairs among documents that share a key and are in different classes.
+
+    In each key, the documents outside its largest class are compared with all.
+    Both sides are dealt to blocks, so that no task depends on the size of a key.
+    """
+    members = shared.join(classes, "id", "left").select("key", "id", F.xxhash64(F.coalesce("class_id", "id")).alias("class"))
+    sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    blocks_of = lambda n: F.ceil(n / BLOCK_DOCUMENTS).cast("int")
+    open_ = largest.where("n > most").select("key", "largest", blocks_of(F.col("n") - F.col("most")).alias("lefts"), blocks_of(F.col("n")).alias("rights"))
+    rows = members.join(open_, "key")
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = rows.where(F.col("class") != F.col("largest")).select("key", "id", "class", F.lit(0).alias("side"), own(F.col("lefts")).alias("i"), each("rights").alias("j"))
+    right = rows.select("key", "id", "class", F.lit(1).alias("side"), each("lefts").alias("i"), own(F.col("rights")).alias("j"))
+    dealt = left.unionByName(right).select(F.xxhash64("key", "i", "j").alias("block"), "side", "class", "id").join(signed, "id")
+    kind = signed.schema["id"].dataType.simpleString()
+    found = dealt.repartition("block").sortWithinPartitions("block", "side").mapInArrow(_compare_blocks, f"a {kind}, b {kind}")
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: its id, ``class_id`` (the least id of its class) and ``class_size``."""
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
+    weights = word_weights(docs)
+    signed = _signed(docs, weights).checkpoint()
+    first = signed.groupBy("copy").agg(F.min("id").alias("id"))
+    members = signed.select("id", "copy").join(first.withColumnRenamed("id", "first"), "copy")
+    members = members.groupBy("id").agg(F.min("first").alias("first"))
+    signed = signed.join(first.select("id"), "id", "left_semi").select("id", "samples")
+
+    shared = _shared_keys(signed).checkpoint()
+    # The same order for all keys makes few different leaders.
+    order = F.struct("others", F.xxhash64("id").alias("h"), F.col("id").alias("id"))
+    ranked = shared.join(shared.groupBy("id").agg(F.sum("n").alias("others")), "id")
+    leaders = ranked.groupBy("key").agg(F.max(order)["id"].alias("b"))
+    pairs = shared.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     agree = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, v: s + v)
     likely = (
         pairs.join(signed.toDF("a", "x"), "a")
@@ -213,8 +285,9 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
         .where(agree >= int(LEAST_AGREEMENT * SAMPLES))
         .select("a", "b")
     )
-    links = _verified(likely, docs, weights)
-    classes = components(links)
+    classes = components(_verified(likely, docs, weights))
+    more = _verified(_pairs_apart(shared, classes, signed), docs, weights)
+    classes = components(classes.toDF("a", "b").union(more))
     label = F.coalesce("class_id", "first", "id")
     labelled = (
         docs.select("id")

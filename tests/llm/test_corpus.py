@@ -72,6 +72,26 @@ def test_near_duplicate_classes(documents):
     assert found[9001] == 9001 and found[9005] == 9004 and None not in found
 
 
+def test_edited_copies_of_one_text_are_one_class(documents):
+    # Copies are similar to the original, but not to one another.
+    text = [f"t{k}" for k in range(80)]
+    rows = [(0, " ".join(text)), *((1 + i, " ".join([*text[: i % 80], f"new{i}", *text[i % 80 + 1 :]])) for i in range(100))]
+    found = near_duplicates.near_duplicate_classes(documents([*rows, *((1000 + i, t) for i, t in _corpus(6))])).collect()
+    assert {r["class_id"] for r in found if r["doc_id"] <= 100} == {0}
+
+
+def test_versions_of_a_text_are_one_class(documents, monkeypatch):
+    # Each version is similar to the next one only, so no single text links them all.
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 3)
+    words = [f"t{k}" for k in range(80)]
+    rows = []
+    for i in range(40):
+        words[i * 7 % 80] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicate_classes(documents([*rows, *((1000 + i, t) for i, t in _corpus(6))])).collect()
+    assert {r["class_id"] for r in found if r["doc_id"] < 40} == {0}
+
+
 def test_contamination(spark, documents):
     rows = _corpus(3)
     items = [(f"i{k}", " ".join(rows[k][1].split()[2:30])) for k in range(0, 60, 7)] + [("short", "the w5"), ("none", "?"), ("null", None)]
