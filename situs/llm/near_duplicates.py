@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from situs.llm.graph import components
@@ -201,32 +201,30 @@ def _shared_keys(signed: DataFrame) -> DataFrame:
     return keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a, b`` of different classes whose samples agree often enough, from rows sorted by block and side."""
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches sorted by ``block``, cut anew so that no block is divided."""
     rest: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b for b in batches if b.num_rows):
         block = batch.column("block").to_numpy()
-        # The last block of a batch may go on in the next one.
-        cut = int(np.searchsorted(block, block[-1])) if len(block) else 0
-        if rest and len(block) and block[0] != rest[-1].column("block")[-1].as_py():
-            yield from _likely_pairs(pa.concat_batches(rest))
+        if rest and block[0] != rest[-1].column("block")[0].as_py():
+            yield pa.concat_batches(rest)
             rest = []
+        # The last block may go on in the next batch.
+        cut = int(np.searchsorted(block, block[-1]))
         if cut:
-            yield from _likely_pairs(pa.concat_batches([*rest, batch.slice(0, cut)]))
+            yield pa.concat_batches([*rest, batch.slice(0, cut)])
             rest = []
-        if len(block):
-            rest.append(batch.slice(cut))
+        rest.append(batch.slice(cut))
     if rest:
-        yield from _likely_pairs(pa.concat_batches(rest))
+        yield pa.concat_batches(rest)
 
 
-def _likely_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _likely_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of both sides of a block, of different classes, whose samples agree often enough; by left row."""
     block, side, group = (batch.column(c).to_numpy() for c in ("block", "side", "class"))
     samples = batch.column("samples").flatten().to_numpy().reshape(-1, SAMPLES)
-    left = np.flatnonzero(side == 0)
-    begin = np.searchsorted(block, block[left], "right")
-    right = np.flatnonzero(side == 1)
-    first, last = np.searchsorted(right, left), np.searchsorted(right, begin)
+    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    first, last = np.searchsorted(right, left), np.searchsorted(right, np.searchsorted(block, block[left], "right"))
     part = np.cumsum(last - first) // BLOCK_PAIRS
     for k in np.split(np.arange(len(left)), np.flatnonzero(np.diff(part)) + 1):
         size = last[k] - first[k]
@@ -235,29 +233,89 @@ def _likely_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         apart = group[a] != group[b]
         a, b = a[apart], b[apart]
         likely = (samples[a] == samples[b]).sum(axis=1) >= int(LEAST_AGREEMENT * SAMPLES)
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(x[likely])) for x in (a, b)], ["a", "b"])
-
-
-def _pairs_apart(shared: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
-    """Likely pairs among documents that share a key and are in different classes.
+        yield a[likely], b[likely]
+
+
+def _with_likely_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_blocks(batches):
+        found = np.zeros(batch.num_rows, bool)
+        for a, b in _likely_pairs(batch):
+            found[a] = found[b] = True
+        yield batch.filter(pa.array(found))
+
+
+def _links_in_blocks(batch: pa.RecordBatch, weights: np.ndarray) -> pa.RecordBatch:
+    """Links ``a, b`` that connect all similar texts of each block, by their exact similarity."""
+    parts, texts = [], 0
+    for part in blocks(batch, "text"):
+        text, shingle, weight = weighted_shingles(split_words(part.column("text")), weights)
+        parts.append((text + texts, shingle, weight))
+        texts += part.num_rows
+    text, shingle, weight = (np.concatenate(x) for x in zip(*parts))
+    values, shingle = np.unique(shingle, return_inverse=True)
+    first = np.searchsorted(text, np.arange(texts + 1))
+    total = np.bincount(text, weight, texts)
+    block = batch.column("block").to_numpy()
+    label = np.unique(np.stack([block, batch.column("class").to_numpy()]), axis=1, return_inverse=True)[1].ravel()
+    own, links = np.zeros(len(values), np.float32), []
+    for lefts, rights in _likely_pairs(batch):
+        cuts = np.flatnonzero(np.diff(lefts, prepend=-1))
+        for a, b in zip(lefts[cuts], np.split(rights, cuts[1:])):
+            b = b[label[b] != label[a]]
+            if not len(b):
+                continue
+            mine = slice(first[a], first[a + 1])
+            own[shingle[mine]] = weight[mine]
+            size = first[b + 1] - first[b]
+            begin = np.cumsum(size) - size
+            at = np.arange(size.sum()) + np.repeat(first[b] - begin, size)
+            common = np.add.reduceat(np.minimum(own[shingle[at]], weight[at]), begin, dtype=np.float64)
+            own[shingle[mine]] = 0
+            near = b[common >= (SIMILARITY - 1e-6) * (total[a] + total[b] - common)]
+            joined, once = np.unique(label[near], return_index=True)
+            links += [(a, x) for x in near[once]]
+            here = slice(*np.searchsorted(block, [block[a], block[a] + 1]))
+            label[here][np.isin(label[here], joined)] = label[a]
+    rows = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(x)) for x in rows.T], ["a", "b"])
+
+
+def _links_apart(shared: DataFrame, classes: DataFrame, signed: DataFrame, docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Verified links between documents that share a key and are in different classes.
 
     In each key, the documents outside its largest class are compared with all.
-    Both sides are dealt to blocks, so that no task depends on the size of a key.
+    Both sides are dealt to blocks, so that no task depends on the size of a key,
+    and a block gives no more links than connect its classes.
     """
     members = shared.join(classes, "id", "left").select("key", "id", F.xxhash64(F.coalesce("class_id", "id")).alias("class"))
     sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most"))
-    blocks_of = lambda n: F.ceil(n / BLOCK_DOCUMENTS).cast("int")
-    open_ = largest.where("n > most").select("key", "largest", blocks_of(F.col("n") - F.col("most")).alias("lefts"), blocks_of(F.col("n")).alias("rights"))
-    rows = members.join(open_, "key")
-    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = rows.where(F.col("class") != F.col("largest")).select("key", "id", "class", F.lit(0).alias("side"), own(F.col("lefts")).alias("i"), each("rights").alias("j"))
-    right = rows.select("key", "id", "class", F.lit(1).alias("side"), each("lefts").alias("i"), own(F.col("rights")).alias("j"))
+
+    def parts(n: Column) -> Column:
+        return F.ceil(n / BLOCK_DOCUMENTS).cast("int")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    apart = largest.where("n > most").select("key", "largest", parts(F.col("n") - F.col("most")).alias("lefts"), parts(F.col("n")).alias("rights"))
+    rows = members.join(apart, "key")
+    left = rows.where("class <> largest").select("key", "id", "class", F.lit(0).alias("side"), own("lefts").alias("i"), each("rights").alias("j"))
+    right = rows.select("key", "id", "class", F.lit(1).alias("side"), each("lefts").alias("i"), own("rights").alias("j"))
     dealt = left.unionByName(right).select(F.xxhash64("key", "i", "j").alias("block"), "side", "class", "id").join(signed, "id")
-    kind = signed.schema["id"].dataType.simpleString()
-    found = dealt.repartition("block").sortWithinPartitions("block", "side").mapInArrow(_compare_blocks, f"a {kind}, b {kind}")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    dealt = dealt.repartition("block").sortWithinPartitions("block", "side")
+    likely = dealt.mapInArrow(_with_likely_pair, dealt.schema).checkpoint()
+    shared_weights = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_blocks(batches):
+            yield _links_in_blocks(batch, shared_weights.value)
+
+    kind = docs.schema["id"].dataType.simpleString()
+    texts = docs.select("id", "text").join(likely.select("id").distinct(), "id", "left_semi")
+    return likely.join(texts, "id").repartition("block").sortWithinPartitions("block", "side").mapInArrow(link, f"a {kind}, b {kind}")
 
 
 def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -286,7 +344,7 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
         .select("a", "b")
     )
     classes = components(_verified(likely, docs, weights))
-    more = _verified(_pairs_apart(shared, classes, signed), docs, weights)
+    more = _links_apart(shared, classes, signed, docs, weights)
     classes = components(classes.toDF("a", "b").union(more))
     label = F.coalesce("class_id", "first", "id")
     labelled = (
