@@ -2,13 +2,15 @@
 
 1. Every text is searched for e-mail addresses, IP addresses, card and phone
    numbers. These are the seeds. Other words that look like identifiers (at
-   least ``LEAST_DIGITS`` digits, or an @) are candidates.
+   least ``LEAST_DIGITS`` digits, or an @) are candidates, and so are runs of
+   digit groups, as in "020 7946 0958", that have as many digits together.
 2. The two words before an identifier, and the two around it, are its patterns.
    Patterns and identifiers form a graph. In each round a pattern's score for a
    kind is the mean score of the identifiers in it, damped for patterns with few
    of them, and a candidate's score is the chance that any of its patterns is
    right. Seeds keep score 1.
-3. Candidates that reach ``SURE`` are reported as that kind.
+3. Candidates that reach ``SURE`` are reported as that kind, without those that
+   are part of a longer one.
 
 Odd input: a null text is empty. Rows that repeat an id, or have none, are
 searched one by one. A candidate that ties between kinds goes to the first in
@@ -43,6 +45,9 @@ _SPACE = " \t\n\x0b\x0c\r"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CANDIDATE = re.compile(rf"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*@|(?:[^0-9\x20\x09-\x0D]*[0-9]){{{LEAST_DIGITS}}})[^\x20\x09-\x0D]+")
 
+# Digit groups joined by single spaces, dots, hyphens or brackets.
+_GROUPS = re.compile(r"""(?<![^\x20\x09-\x0D("'\[<:=])(?:\((?=[0-9]+\)))?[0-9]+(?:(?:[ .-]?\(|\)[ .-]?|[ .-])[0-9]+)+""")
+
 
 def luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2]))
@@ -97,15 +102,24 @@ def _words_before(text: str, at: int) -> list[str]:
     return found
 
 
+def digit_groups(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of digit groups over several words, with at least ``LEAST_DIGITS`` digits."""
+    for m in _GROUPS.finditer(text):
+        a, b = m.span()
+        if b < len(text) and (text[b].isalnum() or text[b] in "@_"):
+            b = max(a, text.rfind(" ", a, b))  # the last word goes on with other characters
+        if " " in text[a:b] and len(_digits(text[a:b])) >= LEAST_DIGITS:
+            yield a, b
+
+
 def search_text(text: str) -> tuple[list[tuple], list[dict]]:
     """The fixed spans of a text, and all identifiers with their patterns; kind -1 is a candidate."""
     spans = fixed_spans(text)
     taken = sorted((a, b) for _, a, b in spans)
     found = [{"kind": k, "start": a, "end": b, "value": text[a:b], "patterns": _around(text, a, b)} for k, a, b in spans]
-    for m in _CANDIDATE.finditer(text):
-        a, b = m.span()
+    for a, b in [*(m.span() for m in _CANDIDATE.finditer(text)), *digit_groups(text)]:
         if not any(x < b and a < y for x, y in taken):
-            found.append({"kind": -1, "start": a, "end": b, "value": m[0], "patterns": _around(text, a, b)})
+            found.append({"kind": -1, "start": a, "end": b, "value": text[a:b], "patterns": _around(text, a, b)})
     return spans, found
 
 
@@ -159,6 +173,8 @@ def find_private_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -
         .groupBy("row")
         .agg(F.collect_list(F.struct(F.col("as_kind").cast("int").alias("kind"), "start", "end")).alias("more"))
     )
+    longer = F.filter("more", lambda x: ~F.exists("more", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]) & (y["end"] - y["start"] > x["end"] - x["start"])))
+    more = more.withColumn("more", longer)
     return searched.join(more, "row", "left").select(
         F.col("id").alias(id),
         F.array_sort("fixed").alias("fixed"),

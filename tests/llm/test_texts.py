@@ -67,6 +67,17 @@ def test_context_finds_identifiers_of_unknown_format(documents):
     assert not found[91]["spans"] and not found[1]["spans"] and len(found[3]["fixed"]) == 0
 
 
+def test_context_finds_numbers_in_spaced_groups(documents):
+    # All numbers are made up for this test.
+    known = [(i, f"please call my phone number +49 30 1234{i:03d} today") for i in range(60)]
+    hidden = ["020 7946 0958", "06 12 34 56 78", "(509) 555-6973"]
+    rows = documents([*known, *((100 + i, f"please call my phone number {n} today") for i, n in enumerate(hidden)), (200, "from 12 to 34 56 78 90 people")])
+    found = {r["doc_id"]: r for r in private_data.find_private_data(rows).collect()}
+    for i, number in enumerate(hidden):
+        assert [(s["kind"], s["start"], s["end"]) for s in found[100 + i]["spans"]] == [(3, 28, 28 + len(number))]
+    assert not found[200]["spans"]
+
+
 def test_statistics_match_plain_counts():
     pick = random.Random(6)
     texts = [None, "", "a\na\n\n a", *("".join(pick.choices(["a ", "b ", "é#\n", "c\t", "|d "], k=60)) for _ in range(50))]
