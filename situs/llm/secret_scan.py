@@ -1,7 +1,8 @@
 """Secrets in texts: candidates from a broad pattern, sorted out by a random forest.
 
-A candidate is a word of at least ``LEAST_LENGTH`` characters with a digit;
-quotes, and a name before ``=`` or ``:``, are cut off. The forest sees
+A candidate is a word of at least ``LEAST_LENGTH`` characters with a digit, or
+any word that follows a secret's name, as in "password = hunter2"; quotes, and a
+name before ``=`` or ``:``, are cut off. The forest sees
 
 - its length, and its shares of digits, capitals and marks,
 - how often it changes between small letters, capitals, digits and marks,
@@ -38,9 +39,16 @@ DICTIONARY_TRIPLES = 400
 SURE = 0.5
 # Words that introduce a secret.
 NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api_?key|access_?key|credential|auth)"
+# The end of a word that names a secret, and what may stand between it and the value.
+NAME_END = NAMES + r"""s?["'`)\]]*"""
+ASSIGNS = r"(:?=>?|:)"
+LINKS = rf"^({ASSIGNS}|is)$"
 # Formats of issued keys, and of values assigned to a secret's name.
 KEY_FORMAT = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
-VALUE_FORMAT = r"^[A-Za-z0-9+/_.-]{12,}=*$"
+VALUE_FORMAT = r"^(?=.*[0-9])[A-Za-z0-9+/_.-]{12,}=*$"
+# Shorter values, or values without a digit, are certain only if assigned and no plain word.
+ASSIGNED_FORMAT = r"^(?=.*[A-Za-z])(?=.*[0-9+/_.-])[A-Za-z0-9+/_.-]{6,}=*$"
+PLAIN_WORD = r"^\p{L}\p{Ll}*$"
 # Formats that look like secrets and are none: addresses, numbers, versions, dates.
 HARMLESS_FORMAT = r"^([^@]+@[^@]+\.[^@]+|[0-9 ().,:/+-]+|v?[0-9]+(\.[0-9]+)+[a-z0-9-]*|https?:.*|.*(?i:example|sample|dummy|changeme|xxxx).*)$"
 _MEASURES = ["length", "digits", "capitals", "marks", "changes", "covered", "named"]
@@ -50,23 +58,36 @@ def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", pat
     """``id, path, word`` (its number in the text, from 0), ``value, name, before, after`` of each candidate."""
     words = F.split(F.coalesce(F.col(text), F.lit("")), SPACES_REGEX, -1)
     w = F.filter(words, lambda x: x != "")
-    rows = docs.select(F.col(id).alias("id"), (F.col(path) if path else F.lit("")).alias("path"), w.alias("w"))
-    places = F.filter(F.sequence(F.lit(0), F.size("w")), lambda i: (F.length(F.get("w", i)) >= LEAST_LENGTH) & F.get("w", i).rlike("[0-9]"))
+    rows = docs.select(F.col(id).alias("id"), (F.col(path) if path else F.lit("")).alias("path"), w.alias("w")).where(F.size("w") > 0)
+
+    def follows_name(i: Column) -> Column:
+        last, own = F.coalesce(F.get("w", i - 1), F.lit("")), F.get("w", i)
+        linked = last.rlike(LINKS) & F.coalesce(F.get("w", i - 2), F.lit("")).rlike(NAME_END + "$")
+        return ~own.rlike(LINKS) & (last.rlike(f"{NAME_END}{ASSIGNS}?$") | linked | own.rlike(f"{NAME_END}[=:]."))
+
+    def long_with_digit(word: Column) -> Column:
+        return (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]")
+
+    places = F.filter(F.sequence(F.lit(0), F.size("w") - 1), lambda i: long_with_digit(F.get("w", i)) | follows_name(i))
     around = F.transform(
         places,
         lambda i: F.struct(
             i.alias("word"),
             F.get("w", i).alias("raw"),
+            follows_name(i).alias("follows"),
             F.concat_ws(" ", F.get("w", i - 2), F.get("w", i - 1)).alias("before"),
             F.coalesce(F.get("w", i + 1), F.lit("")).alias("after"),
         ),
     )
-    cut = r"""^(?:([A-Za-z_][A-Za-z0-9_.-]*)[=:])?["'`(\[]*(.*?)[^A-Za-z0-9=/+]*$"""
+    named = r"""^(?:["'`({\[]*([A-Za-z_][A-Za-z0-9_.-]*)["'`]?[=:])?"""
+    cut = named + r"""["'`(\[]*(.*?)[^A-Za-z0-9=/+]*$"""
     found = rows.select("id", "path", F.explode(around).alias("c")).select("id", "path", "c.*")
     return (
         found.withColumn("name", F.regexp_extract("raw", cut, 1))
         .withColumn("value", F.regexp_extract("raw", cut, 2))
-        .where((F.length("value") >= LEAST_LENGTH) & F.col("value").rlike("[0-9]"))
+        # A value of marks or other letters only is kept as it stands.
+        .withColumn("value", F.when(F.col("follows") & (F.col("value") == ""), F.regexp_extract("raw", named + "(.*)$", 2)).otherwise(F.col("value")))
+        .where(long_with_digit(F.col("value")) | F.col("follows") & (F.col("value") != ""))
         .select("id", F.coalesce("path", F.lit("")).alias("path"), "word", "value", "name", "before", "after")
     )
 
@@ -75,11 +96,17 @@ def _named() -> Column:
     return F.concat_ws(" ", "before", "name").rlike(NAMES)
 
 
+def _secret_format() -> Column:
+    assigned = F.col("name").rlike(NAME_END + "$") | F.col("before").rlike(f"{NAME_END} ?{ASSIGNS}$")
+    value = F.col("value")
+    return value.rlike(KEY_FORMAT) | (_named() & value.rlike(VALUE_FORMAT)) | (assigned & value.rlike(ASSIGNED_FORMAT))
+
+
 def label_by_format(candidates: DataFrame) -> DataFrame:
     """Findings with ``label`` 1 for certain secrets and 0 for certain others; the rest is left out."""
-    harmless = F.col("value").rlike(HARMLESS_FORMAT)
-    secret = F.col("value").rlike(KEY_FORMAT) | (_named() & F.col("value").rlike(VALUE_FORMAT))
-    label = F.when(harmless, 0.0).when(secret, 1.0).when(~_named() & ~F.col("value").rlike("[0-9].*[0-9].*[0-9]"), 0.0)
+    assigned = (F.col("name") != "") | F.col("before").rlike(f"{ASSIGNS}$")
+    harmless = F.col("value").rlike(HARMLESS_FORMAT) | (~assigned & F.col("value").rlike(PLAIN_WORD))
+    label = F.when(harmless, 0.0).when(_secret_format(), 1.0).when(~_named() & ~F.col("value").rlike("[0-9].*[0-9].*[0-9]"), 0.0)
     return candidates.withColumn("label", label).where("label IS NOT NULL")
 
 
@@ -136,7 +163,7 @@ def fit_forest(findings: DataFrame, triples: list[str]) -> PipelineModel | None:
 def scan_secrets(candidates: DataFrame, forest: PipelineModel | None, triples: list[str]) -> DataFrame:
     """Each candidate with its ``score`` and ``secret``, the verdict."""
     if forest is None:
-        by_format = F.col("value").rlike(KEY_FORMAT) | (_named() & F.col("value").rlike(VALUE_FORMAT))
+        by_format = _secret_format()
         return candidates.withColumn("score", by_format.cast("double")).withColumn("secret", by_format)
     scored = forest.transform(_measured(candidates, triples)).withColumn("score", vector_to_array("probability")[1])
     return scored.select(*candidates.columns, "score", (F.col("score") >= SURE).alias("secret"))

@@ -125,3 +125,18 @@ def test_secrets_are_told_from_numbers(documents):
     found = secret_scan.scan_secrets(candidates, forest, triples).collect()
     assert len(found) == 180 and all(r["secret"] == (r["id"] < 60) for r in found)
     assert secret_scan.fit_forest(secret_scan.label_by_format(candidates.where("id < 60")), triples) is None
+
+
+def test_values_after_a_name_are_judged(documents):
+    # The passwords and keys below are made up for this test.
+    pick = random.Random(10)
+    short = lambda: "".join(pick.choices("abcdefgh", k=5)) + str(pick.randrange(10, 99))
+    rows = [(i, f"set password = {short()} and the secret garden stays") for i in range(60)]
+    rows += [(100, "set password = hunter2 and go"), (101, "set secret = correct-horse-battery and go"), (102, "token:x9 'password': 'ab' passwd=é")]
+    docs = documents([*rows, *ODD])
+    candidates = secret_scan.find_candidates(docs)
+    triples = secret_scan.frequent_triples(docs)
+    forest = secret_scan.fit_forest(secret_scan.label_by_format(candidates), triples)
+    found = {(r["id"], r["value"]): r["secret"] for r in secret_scan.scan_secrets(candidates, forest, triples).collect()}
+    assert found[100, "hunter2"] and found[101, "correct-horse-battery"] and not found[0, "garden"]
+    assert {v for i, v in found if i == 102} == {"x9", "ab", "é"}
