@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from situs.llm.words import SPACES_REGEX
 
 LEAST_LENGTH = 12
-# Labelled findings that the forest is fitted on, and texts that the frequent triples come from, at most.
-TRAINING_FINDINGS = 20_000
+# Different findings of each label that the forest is fitted on, at most.
+TRAINING_FINDINGS = 10_000
+# Texts that the frequent triples come from, at most.
 DICTIONARY_TEXTS = 1_000
 DICTIONARY_TRIPLES = 400
 SURE = 0.5
@@ -144,8 +145,16 @@ def _measured(candidates: DataFrame, triples: list[str]) -> DataFrame:
 
 
 def fit_forest(findings: DataFrame, triples: list[str]) -> PipelineModel | None:
-    """A random forest on at most ``TRAINING_FINDINGS`` labelled findings; None without both labels."""
-    rows = findings.orderBy(F.xxhash64("value", "before"), "value", "before").limit(TRAINING_FINDINGS)
+    """A random forest on at most ``TRAINING_FINDINGS`` different findings of each label; None without both labels.
+
+    Findings with the same value and surroundings count once, however many texts repeat them.
+    """
+    context = ["value", "name", "before", "after"]
+    different = findings.groupBy("label", *context).agg(F.min("path").alias("path"))
+    secrets, others = (
+        different.where(F.col("label") == label).orderBy(F.xxhash64(*context), *context).limit(TRAINING_FINDINGS) for label in (1.0, 0.0)
+    )
+    rows = secrets.unionByName(others)
     table = _measured(rows, triples).persist()
     try:
         if table.select("label").distinct().count() < 2:

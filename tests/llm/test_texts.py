@@ -131,12 +131,23 @@ def test_values_after_a_name_are_judged(documents):
     # The passwords and keys below are made up for this test.
     pick = random.Random(10)
     short = lambda: "".join(pick.choices("abcdefgh", k=5)) + str(pick.randrange(10, 99))
-    rows = [(i, f"set password = {short()} and the secret garden stays") for i in range(60)]
-    rows += [(100, "set password = hunter2 and go"), (101, "set secret = correct-horse-battery and go"), (102, "token:x9 'password': 'ab' passwd=é")]
+    plain = lambda: "".join(pick.choices("aeinorst", k=6))
+    rows = [(i, f"set password = {short()} and the secret {plain()} stays") for i in range(60)]
+    rows += [(100, "set password = hunter2 and go"), (101, "set secret = correct-horse-battery and go"), (102, "token:x9 'password': 'ab' passwd=é"), (103, "and the secret garden stays")]
     docs = documents([*rows, *ODD])
     candidates = secret_scan.find_candidates(docs)
     triples = secret_scan.frequent_triples(docs)
     forest = secret_scan.fit_forest(secret_scan.label_by_format(candidates), triples)
     found = {(r["id"], r["value"]): r["secret"] for r in secret_scan.scan_secrets(candidates, forest, triples).collect()}
-    assert found[100, "hunter2"] and found[101, "correct-horse-battery"] and not found[0, "garden"]
+    assert found[100, "hunter2"] and found[101, "correct-horse-battery"] and not found[103, "garden"]
     assert {v for i, v in found if i == 102} == {"x9", "ab", "é"}
+
+
+def test_repeated_findings_do_not_fill_the_training_rows(spark, monkeypatch):
+    # The keys below are made up for this test.
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 20)
+    for often in (0.0, 1.0):
+        rows = [("", "4000111122223333", "", "call", "now", often)] * 300 + [("", f"c0ffee{i:010d}", "", "token =", f"n{i}", often) for i in range(300)]
+        rows += [("", f"ab12cd34ef{i}", "", "x", "y", 1 - often) for i in range(3)]
+        findings = spark.createDataFrame(rows, "path string, value string, name string, before string, after string, label double")
+        assert secret_scan.fit_forest(findings, ["abc"]) is not None
