@@ -34,8 +34,6 @@ from situs.llm.words import SPACES_REGEX
 LEAST_LENGTH = 12
 # Different findings of each label that the forest is fitted on, at most.
 TRAINING_FINDINGS = 10_000
-# Texts that the frequent triples come from, at most.
-DICTIONARY_TEXTS = 1_000
 DICTIONARY_TRIPLES = 400
 SURE = 0.5
 # Words that introduce a secret.
@@ -111,12 +109,10 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", label).where("label IS NOT NULL")
 
 
-def frequent_triples(docs: DataFrame, id: str = "doc_id", text: str = "text") -> list[str]:
-    """The letter triples most frequent in at most ``DICTIONARY_TEXTS`` texts."""
-    some = docs.select(F.col(id).alias("id")).orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_TEXTS).distinct()
+def frequent_triples(docs: DataFrame, text: str = "text") -> list[str]:
+    """The letter triples most frequent in all texts."""
     letters = F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}]+", " ")
-    texts = docs.select(F.col(id).alias("id"), letters.alias("t")).join(F.broadcast(some), "id", "left_semi")
-    words = texts.select(F.explode(F.split("t", " ")).alias("word")).where(F.length("word") >= 3).groupBy("word").count()
+    words = docs.select(letters.alias("t")).select(F.explode(F.split("t", " ")).alias("word")).where(F.length("word") >= 3).groupBy("word").count()
     triples = words.select("count", F.explode(F.sequence(F.lit(1), F.length("word") - 2)).alias("i"), "word").select(
         "count", F.col("word").substr(F.col("i"), F.lit(3)).alias("triple")
     )

@@ -151,3 +151,10 @@ def test_repeated_findings_do_not_fill_the_training_rows(spark, monkeypatch):
         rows += [("", f"ab12cd34ef{i}", "", "x", "y", 1 - often) for i in range(3)]
         findings = spark.createDataFrame(rows, "path string, value string, name string, before string, after string, label double")
         assert secret_scan.fit_forest(findings, ["abc"]) is not None
+
+
+def test_frequent_triples_come_from_all_texts(documents, monkeypatch):
+    monkeypatch.setattr(secret_scan, "DICTIONARY_TRIPLES", 1)
+    rows = [(i, "abc" if i % 2 else "xyz") for i in range(3000)]
+    assert secret_scan.frequent_triples(documents([*rows, (None, "xyz"), (None, None)])) == ["xyz"]
+    assert secret_scan.frequent_triples(documents([*rows, (None, "abc"), (None, None)])) == ["abc"]
