@@ -359,7 +359,7 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
 
 def first_of_each_class(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose document has the least id of its class."""
+    """The rows of ``docs`` whose document has the least id of its class, and those without an id."""
     classes = near_duplicate_classes(docs, id, text)
-    kept = classes.where(F.col(id) == F.col("class_id")).select(F.col(id))
-    return docs.join(kept, id, "left_semi")
+    others = classes.where(F.col(id) != F.col("class_id")).select(F.col(id))
+    return docs.join(others, id, "left_anti")

@@ -92,6 +92,11 @@ def test_versions_of_a_text_are_one_class(documents, monkeypatch):
     assert {r["class_id"] for r in found if r["doc_id"] < 40} == {0}
 
 
+def test_first_of_each_class_keeps_rows_without_an_id(documents):
+    kept = near_duplicates.first_of_each_class(documents([*ODD, (None, "no id here")])).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 9001, 9002, 9003, 9004]
+
+
 def test_contamination(spark, documents):
     rows = _corpus(3)
     items = [(f"i{k}", " ".join(rows[k][1].split()[2:30])) for k in range(0, 60, 7)] + [("short", "the w5"), ("none", "?"), ("null", None)]
