@@ -74,14 +74,14 @@ FROM sent JOIN seen ON seen.dst = host AND seen.sec BETWEEN sent.sec - {TURN_SEC
 GROUP BY ALL
 """
 
-_RUN_KEYS_CTE = (
+RUN_KEYS_CTE = (
     ALERT_KEYS_CTE.replace("FROM alerts", "FROM run_alerts")
     .replace("AS BIGINT) AS sec, src,", "AS BIGINT) AS sec, run_id, src,")
     .replace("SELECT sec,", "SELECT run_id, sec,")
 )
 
 STORED_VS_RECOUNT_DIFF_SQL = f"""
-WITH {_RUN_KEYS_CTE},
+WITH {RUN_KEYS_CTE},
 stored_rows AS (SELECT DISTINCT run_id, sec, situation, {KEY_COLS}, cnt FROM second_counts),
 both_sides AS (
   SELECT run_id, sec, situation, {KEY_COLS}, cnt AS stored, 0 AS recount FROM stored_rows

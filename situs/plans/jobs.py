@@ -26,14 +26,6 @@ from situs.sources.count_lines import rollup_keys, split_count_lines
 REJECTED = "_rejected"
 
 
-# Writer options for window folders. A day has tens of thousands of them, and on
-# a local disk most of the time goes into checksum files; other stores ignore this.
-WINDOW_WRITER_OPTIONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
 def set_aside(rejected: DataFrame, out_path: str) -> None:
     """Keep malformed lines (file, line number, line, reason) beside a job's output."""
     rejected.write.mode("errorifexists").parquet(f"{out_path}/{REJECTED}")
@@ -91,7 +83,7 @@ def write_window_counts(spark: SparkSession, alerts: DataFrame, width: int, hori
     check_window(width, horizon)
     if path_exists(spark, out_path):
         raise FileExistsError(f"output folder already exists: {out_path}")
-    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path, WINDOW_WRITER_OPTIONS)
+    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path)
     return sinks.read_window_lines(spark, out_path)
 
 
@@ -105,7 +97,7 @@ def log_to_window_counts(spark: SparkSession, lines: DataFrame, width: int, hori
         raise FileExistsError(f"output folder already exists: {out_path}")
     alerts, rejected = split_alert_log(lines)
     rejected = rejected.unionByName(without_second(alerts))
-    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path, WINDOW_WRITER_OPTIONS)
+    sinks.write_window_lines(window_lines(sliding_counts(alerts, width, horizon)), out_path)
     set_aside(rejected, out_path)
     written = sinks.split_key_count(sinks.read_window_lines(spark, out_path))
     bounds = F.split(F.substring_index(F.col("key"), ",", 1), "_")
@@ -230,38 +222,24 @@ def resumable_window_counts(
         )
         windows = windows_from_seconds(seconds.select("sec", "situation", *DIMS, "cnt"), width, horizon)
         windows = windows.where(F.col("win_start").between(first, last))
-        labelled = windows.withColumn("win", window_label(F.col("win_start"), F.col("win_end")))
+        # Each row is a line of JSON, so that key columns come back as they were, nulls included.
+        label = window_label(F.col("win_start"), F.col("win_end"))
         attempt = versions.fresh_path(f"{out_path}/chunk={chunk}")
-        tasks = sinks.writing_tasks(labelled)
-        writer = labelled.repartitionByRange(tasks, "win", "situation", *DIMS).sortWithinPartitions("win").write
-        writer.mode("errorifexists").options(**WINDOW_WRITER_OPTIONS).partitionBy("win").parquet(attempt)
+        sinks.write_window_lines(windows.select(label.alias("win"), F.to_json(F.struct("*")).alias("line")), attempt)
         spark.createDataFrame([(chunk, attempt)], "chunk long, path string").write.mode("append").parquet(done_path)
         done[chunk] = attempt
         written += 1
     if len(done) < n_chunks:
         return None
-    return read_window_counts(spark, out_path, [done[c] for c in sorted(done)])
+    return read_window_counts(spark, [done[c] for c in sorted(done)])
 
 
-def read_window_counts(spark: SparkSession, out_path: str, attempts: list[str]) -> DataFrame:
+def read_window_counts(spark: SparkSession, attempts: list[str]) -> DataFrame:
     """Typed window counts from the recorded chunk attempts of a resumable run."""
     schema = "win_start long, win_end long, situation string, " + ", ".join(f"{d} string" for d in DIMS) + ", cnt long"
-    present = [p for p in attempts if path_exists(spark, f"{p}/_SUCCESS")]
-    with_rows = [p for p in present if any(
-        status.getPath().getName().startswith("win=")
-        for status in _list_status(spark, p)
-    )]
-    if not with_rows:
+    if not attempts:
         return spark.createDataFrame([], schema)
-    stored = spark.read.option("basePath", out_path).parquet(*with_rows)
-    return stored.select("win_start", "win_end", "situation", *DIMS, "cnt")
-
-
-def _list_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.listStatus(hpath)
+    return sinks.read_window_lines(spark, *attempts).select(F.from_json("line", schema).alias("row")).select("row.*")
 
 
 def upsert_run_totals(spark: SparkSession, second_counts: DataFrame, store_path: str) -> DataFrame:

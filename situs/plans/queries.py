@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from situs.functions.catalog import COLUMNS
-from situs.operators import prepare, reports, rollup, situations, stored, windows
-from situs.plans import jobs
+from situs.operators import chains, heavy, prepare, reports, rollup, situations, stored, tempo, windows
+from situs.plans import jobs, stores
 from situs.session import new_work_path
 from situs.sources import alert_log, count_lines, sinks, tables
 
@@ -41,6 +41,21 @@ TOP_SOURCES = 3
 SCAN_TARGETS = 10
 # Seconds after being a target in which a host's own alerts are suspicious.
 TURN_SECONDS = 60
+# Alerts that make a source, range or attribute set heavy.
+HEAVY_ALERTS = 100
+# Quiet seconds that end a session, and those after which a source counts as silent.
+SESSION_GAP = 300
+SILENCE_SECONDS = 3600
+# Chains of hosts: seconds from one hop to the next, and hops.
+CHAIN_SECONDS = 60
+CHAIN_HOPS = 4
+# Seconds in which one alert class follows another at a target.
+SEQUENCE_SECONDS = 300
+# Gaps that a pair of hosts needs for a beacon search, and height of a change of rate.
+BEACON_GAPS = 10
+CHANGE_HEIGHT = 20
+# Hours over which different targets are estimated.
+FIRST_HOUR, LAST_HOUR = 6, 17
 # The resumable window job: chunks of window starts, and the planned stop
 # of its first attempt (after this many chunks) before it is restarted.
 RESUME_CHUNKS = 6
@@ -205,8 +220,72 @@ def stored_vs_recount_diff(spark: SparkSession, root: str) -> DataFrame:
     return reports.stored_vs_recount_diff(tables.second_counts(spark, root), tables.run_alerts(spark, root))
 
 
+# --- patterns of attack --------------------------------------------------------------------
+
+def hierarchical_heavy_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts and address ranges that send many alerts of their own."""
+    return heavy.hierarchical_heavy_sources(tables.alerts(spark, root), HEAVY_ALERTS)
+
+
+def frequent_attribute_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of host, network and class values that many alerts share."""
+    return heavy.frequent_attribute_sets(tables.alerts(spark, root), HEAVY_ALERTS)
+
+
+def attack_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each source between quiet times."""
+    return tempo.attack_sessions(tables.alerts(spark, root), SESSION_GAP)
+
+
+def attack_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of hosts in which each target soon becomes a source."""
+    return chains.attack_chains(tables.alerts(spark, root), CHAIN_SECONDS, CHAIN_HOPS)
+
+
+def class_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of alert classes that hit the same target one soon after the other."""
+    return chains.class_sequences(tables.alerts(spark, root), SEQUENCE_SECONDS)
+
+
+def rate_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Rises and falls of the alert rate against each target network."""
+    return tempo.rate_change_points(tables.alerts(spark, root), CHANGE_HEIGHT)
+
+
+def beacon_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The steadiest interval between the alerts of each pair of hosts."""
+    return tempo.beacon_periods(tables.alerts(spark, root), BEACON_GAPS)
+
+
+def gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 99th percentile of the time between a source's alerts."""
+    return tempo.gap_quantiles(tables.alerts(spark, root))
+
+
+def target_count_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Different targets of each source over a range of hours, from stored summaries."""
+    path = new_work_path(spark, "target-sketches")
+    stores.store_target_sketches(tables.alerts(spark, root), path)
+    return stores.targets_in_hours(spark, path, FIRST_HOUR, LAST_HOUR)
+
+
 # --- stored per-second counts ----------------------------------------------------------
 
+def first_seen_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that each stored run was the first to have; the highest run is taken after the others."""
+    counts, store = tables.second_counts(spark, root), new_work_path(spark, "known-keys")
+    highest = counts.agg(F.max("run_id")).first()[0]
+    for runs in (counts.where(F.col("run_id") < F.lit(highest)), counts.where(F.col("run_id") == F.lit(highest))):
+        stores.take_runs(runs, store)
+    return stores.known_keys(spark, store)
+
+
+def backfill_missing_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counts with those of runs that only have archived alerts added."""
+    store = new_work_path(spark, "backfilled-runs")
+    return stores.backfill_missing_runs(tables.second_counts(spark, root), tables.run_alerts(spark, root), store)
+
+
 def rollup_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored per-second counts with time dropped, summed per situation and key."""
     return rollup.rollup_counts(tables.second_counts(spark, root))
@@ -457,3 +536,28 @@ def stream_window_counts_bounded_lateness(spark: SparkSession, root: str) -> Dat
         streams.start_bounded_window_counts(alerts, WINDOW_WIDTH, HORIZON, STREAM_LATENESS, checkpoint, sink)
     )
     return streams.read_bounded_window_counts(spark, checkpoint, sink, WINDOW_WIDTH)
+
+
+def _source_stream(spark: SparkSession, root: str, name: str) -> str:
+    """Run the alert table as a stream of sources' seconds; returns the sink."""
+    from situs.streaming import counts as streams
+    from situs.streaming.sources import start_source_seconds
+
+    checkpoint, sink = _stream_paths(spark, name)
+    alerts = streams.alert_stream(spark, tables.table_path(root, tables.ALERTS))
+    streams.run_to_end(start_source_seconds(alerts, checkpoint, sink))
+    return sink
+
+
+def stream_attack_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each source, from the alert table read as a stream."""
+    from situs.streaming.sources import read_sessions
+
+    return read_sessions(spark, _source_stream(spark, root, "stream-sessions"), SESSION_GAP)
+
+
+def silent_source_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sources that fell silent, from the alert table read as a stream."""
+    from situs.streaming.sources import read_silences
+
+    return read_silences(spark, _source_stream(spark, root, "stream-silences"), SILENCE_SECONDS)

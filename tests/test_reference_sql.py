@@ -13,7 +13,7 @@ from situs.operators import situations_sql as ssql
 from situs.plans import queries as q
 from situs.plans import queries_sql as qsql
 
-TABLES = ("alerts", "alert_log", "second_counts", "count_lines")
+TABLES = ("alerts", "alert_log", "second_counts", "count_lines", "run_alerts")
 
 CASES = {
     "unit_counts": (q.unit_counts, ssql.UNIT_COUNTS_SQL),
