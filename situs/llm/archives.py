@@ -32,10 +32,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from situs.sources.text_files import open_store
+
 FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
     b"2": ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "file_name", "length"),
@@ -167,7 +168,7 @@ def convert_archives(archives: DataFrame, folder: str) -> DataFrame:
         return _batched(rows, _CONTENTS, "content")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         attempt, out, size, count, files = uuid.uuid4().hex, None, 0, 0, 0
         for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
             if out is None:
@@ -193,7 +194,7 @@ def convert_archives(archives: DataFrame, folder: str) -> DataFrame:
         .where("n > 1")
         .select("digest", "first")
     )
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     store.create_dir(root, recursive=True)
     files = (
         archives.mapInArrow(contents, "key long, fields map<string, string>, content binary, digest string")
@@ -210,7 +211,7 @@ def read_warc_files(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
             for path in (p for batch in batches for p in batch.column("path").to_pylist()):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = open_store(path)
                 with store.open_input_stream(name, compression=None, buffer_size=1 << 20) as raw, gzip.GzipFile(fileobj=raw) as file:
                     for head, block in warc_records(file):
                         digest, refers = head["WARC-Payload-Digest"].removeprefix("sha1:"), head.get("X-Refers-To-Key")

@@ -77,7 +77,9 @@ def fingerprint_texts(texts: pa.Array) -> list[bytes]:
     slot = text * BINS + (hashes >> np.uint64(32)).astype(np.int64) % BINS
     np.minimum.at(bins.reshape(-1), slot, np.minimum(hashes.astype(np.uint32), _EMPTY - np.uint32(1)))
     densify(bins)
-    low = (bins & np.uint32((1 << BITS) - 1)).astype(np.uint8)
+    # Spread each minimum anew in each bin, or bins that borrowed the same one would be equal by chance together.
+    spread = mix(bins + (np.arange(1, BINS + 1, dtype=np.uint64) << np.uint64(32)))
+    low = (spread & np.uint64((1 << BITS) - 1)).astype(np.uint8)
     packed = np.packbits(np.unpackbits(low[:, :, None], axis=2, bitorder="little", count=BITS).reshape(len(low), -1), axis=1)
     return [p.tobytes() if n else b"" for p, n in zip(packed, words.counts)]
 

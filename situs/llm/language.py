@@ -32,6 +32,9 @@ BUCKETS = 1 << 16
 # Texts per language that the model is fitted on; the most that any language adds.
 TEXTS_PER_LANGUAGE = 500
 SWITCH_PENALTY = 12.0
+# Bytes of text labelled at once, and letters times languages scored at once.
+LABELLED_BYTES = 2 << 20
+SCORED_CELLS = 2 << 20
 # First code point of each script's range; letters in between belong to the range before.
 SCRIPTS = {
     "latin": 0x0041,
@@ -122,10 +125,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", i
     per language.
     """
     rows = labelled.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    usable = rows.where("lang IS NOT NULL AND text IS NOT NULL").select("id", "lang")
+    # A common language has many more texts than are taken. Those whose hash is low enough for twice
+    # that number hold all that are, so no task ranks texts of a language from all others.
+    shares = [F.lit(x) for r in usable.groupBy("lang").count().collect() for x in (r["lang"], 2 * TEXTS_PER_LANGUAGE / r["count"])]
+    low = F.xxhash64("id") / 2.0**64 + 0.5 <= F.create_map(*shares)[F.col("lang")] if shares else F.lit(False)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
-        rows.where("lang IS NOT NULL AND text IS NOT NULL")
-        .select("id", "lang")
+        usable.where(low)
         .withColumn("n", F.row_number().over(by_hash))
         .where(F.col("n") <= TEXTS_PER_LANGUAGE)
         .select("id")
@@ -167,6 +174,20 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", i
     )
 
 
+def word_scores(found: _Letters, model: LanguageModel) -> np.ndarray:
+    """Log-likelihood of each word in each language, from a bounded number of letters at a time."""
+    scores = model.scripts[found.script]
+    end = found.word + found.size
+    a, step = 0, max(1, SCORED_CELLS // len(model.languages))
+    while a < len(scores):
+        # At least one word; the next ones as far as their letters fit.
+        b = max(a + 1, int(np.searchsorted(end, found.word[a] + step, "right")))
+        letters = found.bucket[found.word[a] : end[b - 1]]
+        scores[a:b] += np.add.reduceat(model.scores[letters], found.word[a:b] - found.word[a], axis=0)
+        a = b
+    return scores
+
+
 def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi labels of words: the best sum of scores less ``penalty`` per change.
 
@@ -201,8 +222,7 @@ def label_block(texts: list[str | None], model: LanguageModel) -> tuple[list, np
         first, labels = np.zeros(n + 1, np.int64), np.zeros(0, np.int64)
         share = np.zeros((n, 1))
     else:
-        scores = np.add.reduceat(model.scores[found.bucket], found.word, axis=0) + model.scripts[found.script]
-        first, labels = found.first, best_path(scores, found.first, SWITCH_PENALTY)
+        first, labels = found.first, best_path(word_scores(found, model), found.first, SWITCH_PENALTY)
         text = np.repeat(np.arange(n), np.diff(first))
         share = np.bincount(text * len(names) + labels, found.size, n * len(names)).reshape(n, -1)
     total = share.sum(axis=1)
@@ -240,7 +260,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     schema = StructType([*rows.schema.fields, *added.fields])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in blocks(whole, text)):
+        for batch in (b for whole in batches for b in blocks(whole, text, LABELLED_BYTES)):
             lang, score, spans = label_block(batch.column(text).to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64()), spans],

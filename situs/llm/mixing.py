@@ -16,7 +16,7 @@ DataFrame expressions. Prefix sums work on buckets of documents first, so no
 task holds a whole source.
 
 Odd input: a null text has no words and none is taken. A null source is a source
-of its own, sorted last. Rows that repeat an id, or have none, are documents of
+of its own, sorted last. A source of empty texts gets no share. Rows that repeat an id, or have none, are documents of
 their own. An empty table gives an empty mix.
 """
 
@@ -60,12 +60,14 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     level = ranked.withColumn("level", left / share)
     # The first source below its limit sets the level for all after it.
     common = F.min(F.when(F.col("limit") / F.col("weight") >= F.col("level"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(whole)["level"]
+    # A source without words gets no slots.
+    share_taken = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("blocks")
     return level.select(
         "source",
         "source_size",
         F.least("limit", F.coalesce(F.col("weight") * common, F.col("limit"))).alias("target"),
         F.ceil(F.col("source_size") / BLOCK).alias("blocks"),
-    ).select("*", F.least(F.round(F.col("target") / F.col("source_size") * F.col("blocks")), F.col("blocks") * MOST_REPEATS).cast("long").alias("slots"))
+    ).select("*", F.least(F.round(share_taken), F.col("blocks") * MOST_REPEATS).cast("long").alias("slots"))
 
 
 def _running(rows: DataFrame, amount: str, by: list[str], order: list[str], into: str, count: int) -> DataFrame:
@@ -133,23 +135,25 @@ def _sized(docs: DataFrame, id: str, source: str, text: str, *more: Column) -> D
 
 
 def _drawn(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sources' targets, and the pieces taken: source, first, pass, at, n."""
+    """The sources' targets, and the pieces taken: shard, source, first, pass, at, n."""
     targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
-    return targets, draw_blocks(placed, targets).select("source", "pass", F.explode("pieces").alias("p")).select("source", "pass", "p.*")
+    return targets, draw_blocks(placed, targets).select("shard", "source", "pass", F.explode("pieces").alias("p")).select("shard", "source", "pass", "p.*")
 
 
 def mix_sizes(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: id, ``size``, ``source_size``, ``target`` of its source, and ``taken`` words."""
+    """Per row of ``docs``: id, ``size``, ``source_size``, ``target`` of its source, ``taken`` words, and the ``shards`` they went to."""
     ensure_checkpoint_dir(docs.sparkSession)
     placed = place_documents(_sized(docs, id, source, text)).checkpoint()
     targets, pieces = _drawn(placed)
-    taken = pieces.groupBy("source", "first").agg(F.sum("n").alias("taken")).select(F.col("source").alias("s"), F.col("first").alias("f"), "taken")
+    taken = pieces.groupBy("source", "first").agg(F.sum("n").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")).select(
+        F.col("source").alias("s"), F.col("first").alias("f"), "taken", "shards"
+    )
     own = F.col("source").eqNullSafe(F.col("s"))
     return (
         placed.join(taken, own & (F.col("first") == F.col("f")) & (F.col("size") > 0), "left")
         .drop("s", "f")
         .join(F.broadcast(targets.withColumnRenamed("source", "s")), own)
-        .select(F.col("id").alias(id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select(F.col("id").alias(id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"))
     )
 
 

@@ -20,10 +20,11 @@ the order of ``KINDS``.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,9 +37,12 @@ ROUNDS = 3
 DAMPING = 2.0
 SURE = 0.9
 LEAST_DIGITS = 6
+# Characters of a neighbouring word that a pattern holds.
+CONTEXT = 40
 
 _AFTER_AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A match never starts inside a run of digits, which saves looking there.
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPACE = " \t\n\x0b\x0c\r"
@@ -83,22 +87,24 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 def _around(text: str, start: int, end: int) -> list[str]:
     """The patterns of a span: two words before it, and one on either side."""
     before = _words_before(text, start)
-    after = _WORD.search(text, end)
-    after = after[0] if after else ""
+    after = _WORD.search(text, end, end + 2 * CONTEXT)
+    after = after[0][:CONTEXT] if after else ""
     return [f"{' '.join(before)} _", f"{before[-1] if before else ''} _ {after}"]
 
 
 def _words_before(text: str, at: int) -> list[str]:
-    """Up to two words that end before ``at``."""
+    """Up to two words that end before ``at``; a word longer than ``CONTEXT`` is cut to its end, and ends the search."""
     found: list[str] = []
     while at > 0 and len(found) < 2:
         while at > 0 and text[at - 1] in _SPACE:
             at -= 1
         end = at
-        while at > 0 and text[at - 1] not in _SPACE:
+        while at > 0 and text[at - 1] not in _SPACE and end - at < CONTEXT:
             at -= 1
         if at < end:
             found.insert(0, text[at:end])
+        if end - at == CONTEXT:
+            break
     return found
 
 
@@ -115,10 +121,17 @@ def digit_groups(text: str) -> Iterator[tuple[int, int]]:
 def search_text(text: str) -> tuple[list[tuple], list[dict]]:
     """The fixed spans of a text, and all identifiers with their patterns; kind -1 is a candidate."""
     spans = fixed_spans(text)
-    taken = sorted((a, b) for _, a, b in spans)
+    begins, ends = [], []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            begins.append(a)
+            ends.append(b)
     found = [{"kind": k, "start": a, "end": b, "value": text[a:b], "patterns": _around(text, a, b)} for k, a, b in spans]
     for a, b in [*(m.span() for m in _CANDIDATE.finditer(text)), *digit_groups(text)]:
-        if not any(x < b and a < y for x, y in taken):
+        k = bisect_right(ends, a)
+        if k == len(begins) or begins[k] >= b:
             found.append({"kind": -1, "start": a, "end": b, "value": text[a:b], "patterns": _around(text, a, b)})
     return spans, found
 
@@ -167,14 +180,16 @@ def find_private_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     searched = rows.mapInArrow(search, schema).checkpoint()
     found = searched.select("row", F.explode("found").alias("f")).select("row", "f.*")
     sure = score_identifiers(found).where(F.col("score") >= SURE).select("value", F.col("kind").alias("as_kind"))
+    # In order of their starts, longest first, a span lies in a longer one if one before it ends no earlier.
+    before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     more = (
         found.where("kind < 0")
         .join(sure, "value")
+        .withColumn("reach", F.coalesce(F.max("end").over(before), F.lit(-1)))
+        .where("reach < `end`")
         .groupBy("row")
         .agg(F.collect_list(F.struct(F.col("as_kind").cast("int").alias("kind"), "start", "end")).alias("more"))
     )
-    longer = F.filter("more", lambda x: ~F.exists("more", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]) & (y["end"] - y["start"] > x["end"] - x["start"])))
-    more = more.withColumn("more", longer)
     return searched.join(more, "row", "left").select(
         F.col("id").alias(id),
         F.array_sort("fixed").alias("fixed"),

@@ -31,12 +31,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from situs.llm.words import blocks, hash_texts
+from situs.sources.text_files import open_store
 
 END_ID = 2
 # A file is closed when it has this many bytes.
@@ -93,14 +93,15 @@ class WordEncoder:
     Such a tokenizer cuts a text before every single space between two other
     characters, and encodes each piece on its own. So the words between such
     spaces can be encoded, and remembered, on their own. Texts with other white
-    space beside a space are encoded whole.
+    space beside a space, or with one of the tokenizer's added tokens such as an
+    end mark, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._forget()
         (self.line_end,) = np.frombuffer(self._ids(["\n"])[0], "<u4").tolist()
@@ -178,7 +179,10 @@ class WordEncoder:
         size, begin = (x[found][coded.indices.to_numpy()].astype(np.int64) for x in (self.size, self.begin))
         size[first[:-1]] = np.where(plain, head_size, -1)
         begin[first[:-1]] = len(self.ids) + np.cumsum(head_size) - head_size
-        whole = np.flatnonzero(np.add.reduceat(size < 0, first[:-1]))
+        special = np.zeros(len(texts), bool)
+        for token in self.added:
+            special |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        whole = np.flatnonzero(special | np.logical_or.reduceat(size < 0, first[:-1]))
         size = np.maximum(size, 0)
         total = np.concatenate([[0], np.cumsum(size)])
         flat = np.concatenate([self.ids, np.frombuffer(b"".join(head_ids), "<u4")])
@@ -200,10 +204,6 @@ def _encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def _open(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(address)
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Write record files into ``folder`` and return the table of files, which is kept in ``folder/files``.
 
@@ -213,7 +213,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, id: str = "doc_i
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
+        store, root = open_store(folder)
         encoder, attempt, part = _encoder(tokenizer), uuid.uuid4().hex, TaskContext.get().partitionId()
         out, name, files, offsets, size, tokens = None, "", 0, [], 0, 0
 
@@ -241,7 +241,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, id: str = "doc_i
         if out is not None:
             yield close()
 
-    store, root = _open(folder)
+    store, root = open_store(folder)
     store.create_dir(root, recursive=True)
     ordered = (
         docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -258,7 +258,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            store, path = _open(row["path"])
+            store, path = open_store(row["path"])
             start, rows, size = row["start"], [], 0
             with store.open_input_stream(path, buffer_size=1 << 20) as file:
                 while (data := read_record(file)) is not None:

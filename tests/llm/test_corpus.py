@@ -135,26 +135,20 @@ def test_mix_reaches_its_targets(documents):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
-@pytest.fixture(scope="module")
-def tokenizer(tmp_path_factory):
-    """A byte-level tokenizer with a few merges, made for the test."""
-    from tokenizers import Tokenizer, decoders, models, pre_tokenizers
-
-    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
-    merges = [("Ġ", "w"), ("t", "h"), ("th", "e"), ("1", "2")]
-    vocab = {t: k for k, t in enumerate([*letters, *(a + b for a, b in merges)])}
-    made = Tokenizer(models.BPE(vocab, merges))
-    made.pre_tokenizer, made.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
-    path = str(tmp_path_factory.mktemp("tokenizer") / "t.json")
-    made.save(path)
-    return path
+def test_sources_without_words_get_no_share(documents):
+    rows = [*_corpus(4, n=40), *((5000 + k, t) for k, t in enumerate([None, "", " \n"]))]
+    docs = documents(rows, source=lambda i: "empty" if i >= 5000 else f"s{i % 2}")
+    found = {r["doc_id"]: r for r in mixing.mix_sizes(docs).collect()}
+    assert len(found) == len(rows) and all((found[i]["target"], found[i]["taken"]) == (0, 0) for i in (5000, 5001, 5002))
+    assert sum(r["taken"] for r in found.values()) > 0 and any(len(r["shards"]) > 1 for r in found.values())
+    assert {r["taken"] for r in mixing.mix_sizes(docs.where("doc_id >= 5000")).collect()} == {0}
 
 
 def test_token_records_round_trip(documents, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer)
-    white = [(2000 + k, t) for k, t in enumerate(["a  b", " a b", "a \nb", "x\n y", "\n", "a.\nthe w12", "a b ", "\r\n the", "don't\tthe"])]
+    white = [(2000 + k, t) for k, t in enumerate(["a  b", " a b", "a \nb", "x\n y", "\n", "a.\nthe w12", "a b ", "\r\n the", "don't\tthe", "one <|end|> two", "a<|end|>"])]
     rows = [*_corpus(5), *white, *((i, t) for i, t in ODD if i)]
     files = token_records.write_records(documents(rows), f"file://{tmp_path}/tokens", tokenizer)
     found = {r["id"]: r for r in token_records.read_records(files).collect()}
