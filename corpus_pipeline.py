@@ -21,8 +21,10 @@ from situs.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without a letter."""
     model = language.fit_languages(docs)
-    found = language.identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    # Numbered names, as columns named like the verdict's would be replaced.
+    names = {c: f"_{k}" for k, c in enumerate(docs.columns)}
+    found = language.identify_languages(docs.toDF(*names.values()), model, text=names["text"])
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*(F.col(n).alias(c) for c, n in names.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
