@@ -42,9 +42,9 @@ END_ID = 2
 # A file is closed when it has this many bytes.
 FILE_BYTES = 64 << 20
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_500_000
 # Text encoded at once.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 19
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<qB")
 # Stands for a missing document id.
