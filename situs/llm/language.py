@@ -33,7 +33,7 @@ BUCKETS = 1 << 16
 TEXTS_PER_LANGUAGE = 500
 SWITCH_PENALTY = 12.0
 # Bytes of text labelled at once, and letters times languages scored at once.
-LABELLED_BYTES = 2 << 20
+LABELLED_BYTES = 1 << 20
 SCORED_CELLS = 2 << 20
 # First code point of each script's range; letters in between belong to the range before.
 SCRIPTS = {

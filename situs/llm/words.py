@@ -18,7 +18,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 # The same separators as a regular expression for Spark's split().
 SPACES_REGEX = r"[\x20\x09-\x0D]+"
 # Bytes of text handled at once; a longer text is handled alone and whole.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -50,13 +50,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts have about ``limit`` bytes together."""
+    """Slices of a batch whose texts have about ``limit`` bytes together.
+
+    Once all are handled, memory that Arrow keeps for later use goes back to the
+    system, as workers live on when a stage needs far less of it.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
