@@ -48,6 +48,8 @@ KEY_LENGTHS = (4, 7)
 # Samples of a similar pair agree less often than this once in several thousand pairs.
 LEAST_AGREEMENT = 0.6
 COUNTERS = 1 << 18
+# Ids of dropped documents that are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 # Documents on either side of a block whose samples are compared, and pairs compared at once.
 BLOCK_DOCUMENTS = 512
 BLOCK_PAIRS = 1 << 15
@@ -360,6 +362,10 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
 def first_of_each_class(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose document has the least id of its class, and those without an id."""
+    ensure_checkpoint_dir(docs.sparkSession)
     classes = near_duplicate_classes(docs, id, text)
-    others = classes.where(F.col(id) != F.col("class_id")).select(F.col(id))
+    others = classes.where(F.col(id) != F.col("class_id")).select(F.col(id)).checkpoint()
+    # A short list of ids is sent to all tasks, so that whole documents need no shuffle.
+    if others.count() <= BROADCAST_IDS:
+        others = F.broadcast(others)
     return docs.join(others, id, "left_anti")
