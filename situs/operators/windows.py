@@ -143,9 +143,9 @@ def window_alarms(alerts: DataFrame, width: int, horizon: int, threshold: int) -
     """Windows and keys whose count reaches ``threshold``.
 
     A window sums ``W`` per-second counts, so a key can only reach ``N`` in a
-    window if one of its seconds has at least ``ceil(N / W)``. Keys that never
-    do are dropped before the copy into windows, which keeps the copied volume
-    near the alarms themselves. The pruning is exact.
+    window if one of its seconds has at least ``ceil(N / W)``. Rows far from any
+    such second are dropped before the copy into windows, which keeps the copied
+    volume near the alarms themselves. The pruning is exact.
     """
     width, horizon = check_window(width, horizon)
     if width > horizon:
@@ -164,24 +164,31 @@ def alarms_from_seconds(per_second: DataFrame, width: int, horizon: int, thresho
 
 
 def candidate_seconds(per_second: DataFrame, width: int, threshold: int) -> DataFrame:
-    """Per-second rows of keys that could reach ``threshold`` in some window.
+    """Per-second rows that could belong to a window reaching ``threshold``.
 
-    A key qualifies when one of its seconds has at least ``ceil(N / W)``
-    alerts. The qualifying keys (distinct, usually few) are semi-joined back
-    with null-safe equality; adaptive execution broadcasts them when their
-    measured size is small and falls back to a shuffle join otherwise.
+    Such a window holds a second in which the key has at least ``ceil(N / W)``
+    alerts, so only rows near such a second are kept.
     """
     floor_count = -(-int(threshold) // int(width))
     if floor_count <= 1:
         return per_second
-    keys = ["situation", *DIMS]
-    hot = (
-        per_second.where(F.col("cnt") >= floor_count)
-        .select(*(F.col(k).alias(f"hot_{k}") for k in keys))
-        .distinct()
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"hot_{k}")) for k in keys]
-    return per_second.join(hot, cond, "left_semi")
+    return seconds_near(per_second, per_second.where(F.col("cnt") >= floor_count), ["situation", *DIMS], width)
+
+
+def seconds_near(per_second: DataFrame, hot: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """Rows of ``per_second`` that can share a window with a row of ``hot`` of the same key.
+
+    Both are compared by blocks of ``width`` seconds: a window that holds a hot
+    second lies in its block and the two beside it. Nulls in keys are equal.
+    Adaptive execution broadcasts the blocks when their measured size is small
+    and falls back to a shuffle join otherwise.
+    """
+    block = F.floor(F.col("sec") / int(width))
+    near = hot.select(
+        F.explode(F.array(block - 1, block, block + 1)).alias("hot_block"), *(F.col(k).alias(f"hot_{k}") for k in keys)
+    ).distinct()
+    same_key = [F.col(k).eqNullSafe(F.col(f"hot_{k}")) for k in keys]
+    return per_second.join(near, [block == F.col("hot_block"), *same_key], "left_semi")
 
 
 def approx_window_heavy_keys(

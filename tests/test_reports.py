@@ -7,11 +7,13 @@ import pytest
 
 from helpers import alerts_df
 from situs.functions.catalog import COLUMNS, DEPTH, DIMS, LABELS
-from situs.operators import reports, reports_sql as rsql
+from situs.operators import reports, reports_sql as rsql, windows
 from situs.plans import jobs, queries as q
 from test_reference_sql import _check
 
 CASES = {
+    "scan_alarms": (q.scan_alarms, rsql.SCAN_ALARMS_SQL),
+    "stored_vs_recount_diff": (q.stored_vs_recount_diff, rsql.STORED_VS_RECOUNT_DIFF_SQL),
     "network_pair_matrix": (q.network_pair_matrix, rsql.NETWORK_PAIR_MATRIX_SQL),
     "top_sources_per_window": (q.top_sources_per_window, rsql.TOP_SOURCES_PER_WINDOW_SQL),
     "targets_turned_sources": (q.targets_turned_sources, rsql.TARGETS_TURNED_SOURCES_SQL),
@@ -56,6 +58,35 @@ def _alarms(rows):
     return {k: v for k, v in held.items() if len(v) >= THRESHOLD}
 
 
+@pytest.fixture(scope="module")
+def bursts():
+    """Made-up alerts: quiet traffic over the whole horizon, and bursts at its edges and in between."""
+    pick = random.Random(8)
+    times = [pick.uniform(-1, HORIZON + 2) for _ in range(80)]
+    times += [burst + pick.uniform(0, 2.5) for burst in (0, 11, 14, HORIZON - 2) for _ in range(25)]
+    return [(t, f"10.0.0.{pick.randint(1, 2)}", f"10.0.1.{pick.randint(1, 12)}", "A") for t in times]
+
+
+@pytest.mark.parametrize("threshold", [1, 4, 7, 10, 200])
+def test_scan_alarms(spark, bursts, threshold):
+    hits = defaultdict(list)
+    for t, src, dst, _ in bursts:
+        for start in range(max(0, int(t) - WIDTH + 1), min(int(t), HORIZON - WIDTH) + 1) if t > -1 else ():
+            hits[start, src].append(dst)
+    expected = {(s, s + WIDTH - 1, src, len(set(d)), len(d)) for (s, src), d in hits.items() if len(set(d)) >= threshold}
+    got = reports.scan_alarms(alerts_df(spark, bursts), WIDTH, HORIZON, threshold).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+@pytest.mark.parametrize("threshold", [4, 7, 13])
+def test_window_alarms_near_busy_seconds(spark, bursts, threshold):
+    alerts = alerts_df(spark, bursts)
+    every = windows.sliding_counts(alerts, WIDTH, HORIZON).collect()
+    expected = {tuple(r) for r in every if r.cnt >= threshold}
+    got = windows.window_alarms(alerts, WIDTH, HORIZON, threshold).collect()
+    assert expected and len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_distinct_alarms(spark, rows):
     groups = defaultdict(list)
     for (start, key), held in _alarms(rows).items():
