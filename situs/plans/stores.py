@@ -92,6 +92,14 @@ def known_keys(spark: SparkSession, store: str) -> DataFrame:
 
 # --- runs without counts --------------------------------------------------------------------
 
+def runs_without_counts(second_counts: DataFrame, run_alerts: DataFrame) -> DataFrame:
+    """The ``run_id`` of each run that has archived alerts but no stored counts.
+
+    Both sides are cut to one row a run first, as Spark may send the second one to every task.
+    """
+    return run_alerts.select("run_id").distinct().join(second_counts.select("run_id").distinct(), "run_id", "left_anti")
+
+
 def backfill_missing_runs(second_counts: DataFrame, run_alerts: DataFrame, store: str) -> DataFrame:
     """Count the archived alerts of runs that have no stored counts, and add them to the store.
 
@@ -101,7 +109,7 @@ def backfill_missing_runs(second_counts: DataFrame, run_alerts: DataFrame, store
     spark, columns = second_counts.sparkSession, ["run_id", "sec", *KEY, "cnt"]
     stored = distinct_runs(second_counts)
     done = versions.recorded(spark, store)
-    missing = run_alerts.select("run_id").distinct().join(second_counts.select("run_id"), "run_id", "left_anti")
+    missing = runs_without_counts(second_counts, run_alerts)
     if done:
         missing = missing.join(spark.read.parquet(*(f"{path}/runs" for path in done.values())), "run_id", "left_anti")
     path = versions.fresh_path(store)

@@ -147,6 +147,15 @@ def test_missing_runs_are_added_once(spark, scratch):
         assert {(r.run_id, r.cnt, r.backfilled) for r in whole} == {(1, 5, False), (7, 1, True)} and len(whole) == 2
 
 
+def test_stored_counts_are_cut_to_their_runs_before_the_search_for_missing_ones(spark):
+    archive = spark.createDataFrame([(1, 0.5), (7, 0.5), (7, 0.7)], "run_id long, t double")
+    missing = stores.runs_without_counts(_runs(spark, [(1, sec, "10.0.0.1", 5) for sec in range(9)]), archive)
+    assert [r.run_id for r in missing.collect()] == [7]
+    # Either side may be sent to every task, so neither may hold more than a row for each run.
+    left, right = missing._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[1].split("+- Aggregate", 1)
+    assert "Aggregate" in left and "Aggregate" not in right
+
+
 def test_classes_that_follow_each_other(spark):
     rows = [(0.0, "s", "x", "A"), (0.9, "s", "x", "B"), (3.0, "r", "x", "B"), (9.0, "r", "x", "A"), (1.0, "s", "y", "A")]
     found = {tuple(r) for r in chains.class_sequences(alerts_df(spark, rows), 5).collect()}
