@@ -52,3 +52,20 @@ def key_counts(df) -> dict:
         time = tuple(d[c] for c in ("sec", "win_start") if c in d)
         out[time + (d["situation"], *(d[c] for c in DIMS))] = d["cnt"]
     return out
+
+
+def rows_shuffled(df) -> int:
+    """Rows that the exchanges of a table write when it is computed."""
+    df.collect()
+    total, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "Exchange":
+            total += plan.metrics().get("shuffleRecordsWritten").get().value()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif "QueryStage" in name:
+            plans.append(plan.plan())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return total
