@@ -3,11 +3,12 @@
 import pytest
 
 from helpers import alerts_df, rows_shuffled
-from situs.operators import situations
+from situs.operators import rollup, situations
 
 ALERTS = 300
 JOBS = {
     "unit_counts": situations.unit_counts,
+    "situation_profile": rollup.situation_profile,
 }
 
 
