@@ -3,12 +3,13 @@
 import pytest
 
 from helpers import alerts_df, rows_shuffled
-from situs.operators import rollup, situations
+from situs.operators import rollup, situations, windows
 
 ALERTS = 300
 JOBS = {
     "unit_counts": situations.unit_counts,
     "situation_profile": rollup.situation_profile,
+    "window_alarms": lambda alerts: windows.window_alarms(alerts, 10, 86400, 50),
 }
 
 
