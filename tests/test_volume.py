@@ -11,6 +11,7 @@ JOBS = {
     "situation_profile": rollup.situation_profile,
     "window_alarms": lambda alerts: windows.window_alarms(alerts, 10, 86400, 50),
     "approx_window_heavy_keys": lambda alerts: windows.approx_window_heavy_keys(alerts, 10, 86400, 50),
+    "sliding_counts": lambda alerts: windows.sliding_counts(alerts, 10, 86400),
 }
 
 
