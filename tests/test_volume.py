@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import alerts_df, rows_shuffled
-from situs.operators import rollup, situations, windows
+from situs.operators import reports, rollup, situations, windows
 
 ALERTS = 300
 JOBS = {
@@ -12,6 +12,7 @@ JOBS = {
     "window_alarms": lambda alerts: windows.window_alarms(alerts, 10, 86400, 50),
     "approx_window_heavy_keys": lambda alerts: windows.approx_window_heavy_keys(alerts, 10, 86400, 50),
     "sliding_counts": lambda alerts: windows.sliding_counts(alerts, 10, 86400),
+    "distinct_alarms": lambda alerts: reports.distinct_alarms(alerts, 10, 86400, 50),
 }
 
 
