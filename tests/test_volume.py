@@ -12,6 +12,7 @@ JOBS = {
     "window_alarms": lambda alerts: windows.window_alarms(alerts, 10, 86400, 50),
     "approx_window_heavy_keys": lambda alerts: windows.approx_window_heavy_keys(alerts, 10, 86400, 50),
     "sliding_counts": lambda alerts: windows.sliding_counts(alerts, 10, 86400),
+    "alarm_incidents": lambda alerts: reports.alarm_incidents(alerts, 10, 86400, 50),
     "distinct_alarms": lambda alerts: reports.distinct_alarms(alerts, 10, 86400, 50),
 }
 
