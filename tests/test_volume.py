@@ -14,6 +14,7 @@ JOBS = {
     "sliding_counts": lambda alerts: windows.sliding_counts(alerts, 10, 86400),
     "alarm_incidents": lambda alerts: reports.alarm_incidents(alerts, 10, 86400, 50),
     "distinct_alarms": lambda alerts: reports.distinct_alarms(alerts, 10, 86400, 50),
+    "merge_second_counts_store": lambda alerts: situations.unit_counts_added(situations.unit_counts(alerts.limit(0)), alerts),
 }
 
 
