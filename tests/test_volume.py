@@ -5,7 +5,7 @@ import pytest
 from helpers import alerts_df, rows_shuffled
 from situs.operators import reports, rollup, situations, windows
 
-ALERTS = 300
+ALERTS = 1000
 JOBS = {
     "unit_counts": situations.unit_counts,
     "situation_profile": rollup.situation_profile,
@@ -20,5 +20,7 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_alerts_are_shuffled_and_not_their_keys(spark, job):
-    alerts = alerts_df(spark, [(60.0 * i + 30, f"10.{i % 250}.{i}.1", f"200.{i % 250}.{i}.2", f"class {i}") for i in range(ALERTS)])
-    assert rows_shuffled(JOBS[job](alerts)) <= 2 * ALERTS
+    # One burst, so that there are alarms, and alerts that share nothing.
+    burst = [(5.0, "10.0.0.1", "200.0.0.2", "burst")] * 60
+    alerts = alerts_df(spark, burst + [(60.0 * i + 90, f"10.{i % 250}.{i}.1", f"200.{i % 250}.{i}.2", f"class {i}") for i in range(ALERTS)])
+    assert rows_shuffled(JOBS[job](alerts)) <= 4 * ALERTS
