@@ -54,15 +54,6 @@ def distinct_runs(second_counts: DataFrame) -> DataFrame:
     return second_counts.select(*STORED_COLUMNS).dropDuplicates()
 
 
-def runs_once_per_second(second_counts: DataFrame) -> DataFrame:
-    """Stored per-second counts with each run counted once, summed over runs."""
-    return (
-        distinct_runs(second_counts)
-        .groupBy("sec", "situation", *DIMS)
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-
-
 def add_counts(stored: DataFrame, new: DataFrame, keys) -> DataFrame:
     """Upsert ``new`` into ``stored``: add to existing keys, insert new ones.
 
