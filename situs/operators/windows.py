@@ -79,11 +79,16 @@ def windows_from_alerts(alerts: DataFrame, width: int, horizon: int, labels=LABE
     """``windows_in_blocks`` of alerts."""
     width, horizon = check_window(width, horizon)
     size = max(ALERT_BLOCK_SECONDS, width)
-    rows = _in_blocks(effective_fields(alerts_in_horizon(alerts, horizon)), width, horizon, size)
-    per_second = count_keys(brought_together(rows, "block"), ("block", "sec"), check_labels(list(labels)))
+    rows = alerts_in_blocks(effective_fields(alerts_in_horizon(alerts, horizon)), width, horizon, size)
+    per_second = count_keys(rows, ("block", "sec"), check_labels(list(labels)))
     return windows_in_blocks(per_second, width, horizon, size, threshold)
 
 
+def alerts_in_blocks(rows: DataFrame, width: int, horizon: int, size: int) -> DataFrame:
+    """Alert rows with ``sec``, shuffled to each ``block`` of ``size`` window starts that needs them."""
+    return brought_together(_in_blocks(rows, width, horizon, size), "block")
+
+
 def windows_in_blocks(per_second: DataFrame, width: int, horizon: int, size: int, threshold: int = 1) -> DataFrame:
     """Window counts from ``threshold`` up, from ``block, sec, situation, DIMS…, cnt`` with one row per second and key.
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from helpers import alerts_df, rows_shuffled
+from helpers import alerts_df, lines_df, rows_shuffled
 from situs.operators import reports, rollup, situations, windows
+from situs.streaming import counts as streams
 
 ALERTS = 1000
 JOBS = {
@@ -24,3 +25,19 @@ def test_alerts_are_shuffled_and_not_their_keys(spark, job):
     burst = [(5.0, "10.0.0.1", "200.0.0.2", "burst")] * 60
     alerts = alerts_df(spark, burst + [(60.0 * i + 90, f"10.{i % 250}.{i}.1", f"200.{i % 250}.{i}.2", f"class {i}") for i in range(ALERTS)])
     assert rows_shuffled(JOBS[job](alerts)) <= 4 * ALERTS
+
+
+def _spread(i):
+    """Alerts made up for the test that share nothing."""
+    return 60.0 * i + 90, f"10.{i % 250}.{i}.1", f"200.{i % 250}.{i}.2", f"class {i}"
+
+
+def _state_rows(spark, checkpoint):
+    return spark.read.format("statestore").load(checkpoint).count()
+
+
+def test_second_stream_keeps_alerts_and_not_their_keys(spark, scratch):
+    alerts_df(spark, [_spread(i) for i in range(100)]).coalesce(1).write.parquet(f"{scratch}/in")
+    streams.run_to_end(streams.start_second_counts(streams.alert_stream(spark, f"{scratch}/in"), f"{scratch}/c", f"{scratch}/s"))
+    assert _state_rows(spark, f"{scratch}/c") == 100
+    assert rows_shuffled(streams.read_second_counts(spark, f"{scratch}/s")) <= 200
