@@ -49,3 +49,10 @@ def test_window_stream_shuffles_alerts_and_not_their_keys(spark, scratch, thresh
     stream = streams.alert_stream(spark, f"{scratch}/in")
     streams.run_to_end(streams.start_window_counts(stream, 10, 86400, f"{scratch}/c", f"{scratch}/s"))
     assert rows_shuffled(streams.read_window_counts(spark, f"{scratch}/s", 10, 86400, threshold)) <= 400
+
+
+def test_bounded_window_stream_keeps_alerts_and_not_their_windows(spark, scratch):
+    alerts_df(spark, [_spread(i) for i in range(100)]).coalesce(1).write.parquet(f"{scratch}/in")
+    stream = streams.alert_stream(spark, f"{scratch}/in")
+    streams.run_to_end(streams.start_bounded_window_counts(stream, 10, 86400, 86400, f"{scratch}/c", f"{scratch}/s"))
+    assert _state_rows(spark, f"{scratch}/c") == 100
