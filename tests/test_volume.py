@@ -56,3 +56,11 @@ def test_bounded_window_stream_keeps_alerts_and_not_their_windows(spark, scratch
     stream = streams.alert_stream(spark, f"{scratch}/in")
     streams.run_to_end(streams.start_bounded_window_counts(stream, 10, 86400, 86400, f"{scratch}/c", f"{scratch}/s"))
     assert _state_rows(spark, f"{scratch}/c") == 100
+
+
+def test_log_stream_keeps_alerts_and_not_their_keys(spark, scratch):
+    lines = [",".join(map(str, _spread(i))) for i in range(100)]
+    lines_df(spark, [line.replace("class ", "class-") for line in lines]).coalesce(1).write.parquet(f"{scratch}/in")
+    for query in streams.start_log_counts(streams.log_line_stream(spark, f"{scratch}/in"), f"{scratch}/c", f"{scratch}/s"):
+        streams.run_to_end(query)
+    assert _state_rows(spark, f"{scratch}/c/counts") == 100
