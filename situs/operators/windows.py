@@ -158,8 +158,7 @@ def window_totals(alerts: DataFrame, width: int, horizon: int) -> DataFrame:
     An alert counts once per window that holds it. The window rows are never
     materialized: an alert at second ``s`` lies in
     ``min(s, L-W) - max(0, s-W+1) + 1`` windows, so it is weighted by that
-    number and all 14 situations are totalled in one aggregation (one
-    shuffle).
+    number when all 14 situations are totalled.
     """
     width, horizon = check_window(width, horizon)
     if width > horizon:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from helpers import alerts_df, lines_df, rows_shuffled
+from helpers import alerts_df, key_counts, lines_df, rows_shuffled
 from situs.operators import reports, rollup, situations, windows
 from situs.streaming import counts as streams
 
@@ -27,6 +27,28 @@ def test_alerts_are_shuffled_and_not_their_keys(spark, job):
     assert rows_shuffled(JOBS[job](alerts)) <= 4 * ALERTS
 
 
+TOTALS = {
+    "alert_totals": situations.alert_totals,
+}
+
+
+@pytest.mark.parametrize("job", TOTALS)
+def test_totals_shuffle_alerts_and_not_the_keys_of_their_hosts(spark, job):
+    # Each alert twice, and its keys of networks and classes, of which there are four.
+    alerts = alerts_df(spark, [_spread(i) for i in range(ALERTS)])
+    assert rows_shuffled(TOTALS[job](alerts)) <= 6 * ALERTS
+
+
+def test_totals_of_busy_hosts_are_whole(spark, monkeypatch):
+    monkeypatch.setattr(situations, "BUSY_HOST", 5)
+    # One scanner, one target of many, and alerts without a target or class.
+    rows = [(float(i), "10.0.0.1", f"200.0.{i % 3}.{i}", "scan") for i in range(20)]
+    rows += [(float(i), f"10.0.{i}.2", "200.0.0.9", None if i % 4 == 0 else "flood") for i in range(20)]
+    rows += [(1.0, "10.0.0.1", None, "scan")] * 3 + [(1.0, None, "200.0.0.9", "flood")]
+    alerts = alerts_df(spark, rows)
+    assert key_counts(situations.alert_totals(alerts)) == key_counts(rollup.rollup_counts(situations.expand_situations(alerts)))
+
+
 def _spread(i):
     """Alerts made up for the test that share nothing."""
     return 60.0 * i + 90, f"10.{i % 250}.{i}.1", f"200.{i % 250}.{i}.2", f"class {i}"
