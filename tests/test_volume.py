@@ -30,6 +30,7 @@ def test_alerts_are_shuffled_and_not_their_keys(spark, job):
 TOTALS = {
     "alert_totals": situations.alert_totals,
     "top_keys_per_situation": lambda alerts: rollup.top_keys_per_situation(alerts, 1),
+    "window_totals": lambda alerts: windows.window_totals(alerts, 10, 86400),
 }
 
 
