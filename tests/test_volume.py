@@ -88,3 +88,9 @@ def test_log_stream_keeps_alerts_and_not_their_keys(spark, scratch):
     for query in streams.start_log_counts(streams.log_line_stream(spark, f"{scratch}/in"), f"{scratch}/c", f"{scratch}/s"):
         streams.run_to_end(query)
     assert _state_rows(spark, f"{scratch}/c/counts") == 100
+
+
+def test_totals_stream_stores_alerts_and_not_their_keys(spark, scratch):
+    alerts_df(spark, [_spread(i) for i in range(100)]).coalesce(1).write.parquet(f"{scratch}/in")
+    streams.run_to_end(streams.start_running_totals(streams.alert_stream(spark, f"{scratch}/in"), f"{scratch}/c", f"{scratch}/s"))
+    assert streams.read_batches(spark, f"{scratch}/s").count() == 100
