@@ -1,6 +1,7 @@
 """An alert has up to 14 keys; none of these jobs may shuffle them instead of the alerts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import alerts_df, key_counts, lines_df, rows_shuffled
 from situs.operators import reports, rollup, situations, windows
@@ -27,6 +28,16 @@ def test_alerts_are_shuffled_and_not_their_keys(spark, job):
     assert rows_shuffled(JOBS[job](alerts)) <= 4 * ALERTS
 
 
+def test_busy_times_are_cut_into_shorter_blocks(spark, monkeypatch):
+    # Ten alerts a second, made up for the test.
+    alerts = alerts_df(spark, [(i / 10, f"10.0.{i % 7}.1", "200.0.0.2", "flood") for i in range(1000)])
+    whole = key_counts(windows.sliding_counts(alerts, 5, 100))
+    monkeypatch.setattr(windows, "ALERTS_A_BLOCK", 100)
+    rows, size = windows.alerts_in_blocks(windows.effective_fields(alerts), 5, 100)
+    assert size == 10 and rows.groupBy("block").count().agg(F.max("count")).first()[0] <= 140
+    assert key_counts(windows.sliding_counts(alerts, 5, 100)) == whole
+
+
 TOTALS = {
     "alert_totals": situations.alert_totals,
     "top_keys_per_situation": lambda alerts: rollup.top_keys_per_situation(alerts, 1),
