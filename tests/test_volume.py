@@ -38,6 +38,12 @@ def test_busy_times_are_cut_into_shorter_blocks(spark, monkeypatch):
     assert key_counts(windows.sliding_counts(alerts, 5, 100)) == whole
 
 
+def test_scan_search_shuffles_alerts_and_not_their_windows(spark):
+    # One source that hits a new target every second.
+    alerts = alerts_df(spark, [(float(i), "10.0.0.1", f"200.0.{i // 250}.{i % 250}", "scan") for i in range(ALERTS)])
+    assert rows_shuffled(reports.scan_alarms(alerts, 10, 86400, 10)) <= 2 * ALERTS
+
+
 TOTALS = {
     "alert_totals": situations.alert_totals,
     "top_keys_per_situation": lambda alerts: rollup.top_keys_per_situation(alerts, 1),
