@@ -162,6 +162,17 @@ def test_classes_that_follow_each_other(spark):
     assert found == {("A", "B", 1, 2), ("B", "B", 1, 1)}
 
 
+@pytest.mark.parametrize("busy", [0, 10_000])
+def test_classes_that_follow_each_other_match_a_pass_over_all_pairs(spark, monkeypatch, busy):
+    monkeypatch.setattr(chains, "BUSY_TARGET", busy)
+    monkeypatch.setattr(chains, "BLOCKS_A_TASK", 2)
+    pick = random.Random(3)
+    rows = [(pick.uniform(-20, 90), "s", pick.choice("xyz"), pick.choice("ABCDEF")) for _ in range(60)]
+    pairs = {(a[2], a[3], b[3]) for a in rows for b in rows if a[2] == b[2] and 1 <= int(b[0]) - int(a[0]) <= 4}
+    found = {(r.first_class, r.next_class): r.targets for r in chains.class_sequences(alerts_df(spark, rows), 4).collect()}
+    assert found == Counter((first, after) for _, first, after in pairs)
+
+
 def test_files_under_their_own_names(spark, scratch):
     rows = [("a/b.log", "one"), ("a/b.log", ""), ("a/c.log", "zwölf\t"), ("d.log", "x")]
     written = text_files.write_files(spark.createDataFrame(rows, "file string, line string").coalesce(1), scratch + "/out")
