@@ -44,6 +44,13 @@ def test_scan_search_shuffles_alerts_and_not_their_windows(spark):
     assert rows_shuffled(reports.scan_alarms(alerts, 10, 86400, 10)) <= 2 * ALERTS
 
 
+def test_a_busy_host_is_dealt_to_several_tasks(spark):
+    # One host that is hit and sends by turns.
+    rows = [(30.0 * i, *(("10.0.0.1", "10.0.0.2") if i % 2 else ("10.0.0.2", "10.0.0.1")), "x") for i in range(ALERTS)]
+    turned = reports.targets_turned_sources(alerts_df(spark, rows), 60)
+    assert turned.where("host = '10.0.0.1'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 TOTALS = {
     "alert_totals": situations.alert_totals,
     "top_keys_per_situation": lambda alerts: rollup.top_keys_per_situation(alerts, 1),
